@@ -78,9 +78,14 @@ def feature_table(indexed: DataFrame) -> DataFrame:
     return filled.select(*FEATURE_TABLE_COLUMNS)
 
 
-def web_lag_features(web_indexed: DataFrame) -> DataFrame:
-    """The dashboard's features: inclusive three-row rolling mean, exact pi, gaps as 0."""
+def web_time_features(web_indexed: DataFrame) -> DataFrame:
+    """All input columns plus the dashboard's features: inclusive three-row rolling mean,
+    exact pi, and lag gaps filled with 0."""
     with_cal = web_indexed.withColumns(calendar_columns("datetime", with_year=False))
     with_cyc = with_cal.withColumns(cyclical_hour("hour", EXACT_PI))
     with_lags = interactions(lag_features(with_cyc, (-2, 0)))
-    return with_lags.fillna(0.0, subset=list(LAG_COLUMNS)).select(*WEB_FEATURE_COLUMNS)
+    return with_lags.fillna(0.0, subset=list(LAG_COLUMNS))
+
+
+def web_lag_features(web_indexed: DataFrame) -> DataFrame:
+    return web_time_features(web_indexed).select(*WEB_FEATURE_COLUMNS)
