@@ -44,6 +44,8 @@ def index_readings(clean: DataFrame) -> DataFrame:
 INDEXED_COLUMNS: tuple[str, ...] = (
     "reading_id", "sensor_id", "station_id", "zone", "datetime", *S.MEASURES,
     *SUB_INDEX_COLUMNS, "aqi", "aqi_category")
+INDEXED_COLUMNS_NO_SUBS: tuple[str, ...] = tuple(
+    c for c in INDEXED_COLUMNS if c not in SUB_INDEX_COLUMNS and c != "station_id")
 
 
 def dominant_pollutant(df: DataFrame) -> DataFrame:

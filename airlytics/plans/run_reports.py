@@ -59,8 +59,12 @@ SELECT run_id, reading_id, datetime, zone, pm25, pm10, no2, co, so2, o3, temp, r
 def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per run: test rows, RMSE, MAE, R-squared (NULL for constant actuals) and the
     dashboard's accuracy percent (100 * R-squared, 2 dp)."""
+    return metrics_of(_scored(spark, base))
+
+
+def metrics_of(scored: DataFrame) -> DataFrame:
     err = _error()
-    per_run = _scored(spark, base).groupBy("run_id").agg(
+    per_run = scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("test_records"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
@@ -81,8 +85,12 @@ SELECT run_id, test_records, rmse, mae, r2, {acc} AS accuracy_percent FROM (
 
 def residual_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per run: count and statistics of the error (aqi - prediction) and its absolute value."""
+    return residuals_of(_scored(spark, base))
+
+
+def residuals_of(scored: DataFrame) -> DataFrame:
     err = _error()
-    return _scored(spark, base).groupBy("run_id").agg(
+    return scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("count"), F.avg(err).alias("mean_error"),
         F.stddev_samp(err).alias("stddev_error"), F.min(err).alias("min_error"),
         F.max(err).alias("max_error"), F.avg(F.abs(err)).alias("mean_abs_error"),
@@ -169,7 +177,11 @@ SELECT run_id, count, slope, my - slope * mx AS intercept, correlation FROM (
 
 def error_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Per run and actual category: mean absolute error (2 dp) and rows, smallest first."""
-    return (_scored(spark, base).groupBy("run_id", "aqi_category")
+    return errors_by_category_of(_scored(spark, base))
+
+
+def errors_by_category_of(scored: DataFrame) -> DataFrame:
+    return (scored.groupBy("run_id", "aqi_category")
             .agg(round_half_up(F.avg(F.abs(_error())), 2).alias("mean_abs_error"),
                  F.count(F.lit(1)).alias("count"))
             .orderBy("run_id", "mean_abs_error", "aqi_category"))
@@ -252,7 +264,11 @@ def hourly_means(scored: DataFrame) -> DataFrame:
 
 def hourly_risk(spark: SparkSession, base: str) -> DataFrame:
     """Per run and hour of day: mean and maximum prediction (2 dp) and rows."""
-    h = hourly_means(_scored(spark, base))
+    return hourly_risk_of(_scored(spark, base))
+
+
+def hourly_risk_of(scored: DataFrame) -> DataFrame:
+    h = hourly_means(scored)
     return h.select("run_id", "hour", round_half_up("_avg", 2).alias("avg_predicted_aqi"),
                     round_half_up("_max", 2).alias("max_aqi"), "count").orderBy("run_id", "hour")
 
@@ -314,7 +330,10 @@ def sample_columns() -> dict[str, Column]:
 
 def prediction_sample(spark: SparkSession, base: str, n: int = 500) -> DataFrame:
     """Per run, the dashboard table of the `n` scored rows with the smallest reading_id."""
-    scored = _scored(spark, base)
+    return sample_of(_scored(spark, base), n)
+
+
+def sample_of(scored: DataFrame, n: int = 500) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy("reading_id")
     first = scored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     return first.select("run_id", "reading_id",
