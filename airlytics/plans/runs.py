@@ -59,7 +59,7 @@ class RunOutputs:
 
 def _fit_and_score(train: DataFrame, test: DataFrame, numeric: tuple[str, ...],
                    settings: M.ForestSettings):
-    model = M.forest_pipeline(numeric, settings).fit(train)
+    model = M.fit_forest(train, numeric, settings)
     return model, model.transform(test)
 
 
