@@ -177,7 +177,7 @@ numbered AS (
               OVER (PARTITION BY sensor_id ORDER BY datetime ROWS UNBOUNDED PRECEDING) AS ep
   FROM flagged)""", """
 SELECT sensor_id, min(datetime) AS start_hour, max(datetime) AS end_hour,
-       arg_min(zone, datetime) AS zone, count(*) AS hours, max(aqi) AS peak_aqi,
+       arg_min_null(zone, datetime) AS zone, count(*) AS hours, max(aqi) AS peak_aqi,
        avg(aqi) AS mean_aqi
 FROM numbered WHERE high GROUP BY sensor_id, ep""")
 
