@@ -6,6 +6,13 @@
 `ReadingsPipeline` builds each stage lazily as a DataFrame over the input folder, so a job
 that needs only the indexed readings plans only those steps, and Catalyst prunes every
 column the job does not use all the way down to the Parquet scan.
+
+Current readings are the one stage every later stage reads more than once (the whole-table
+means and the rows they fill are two passes), and producing them costs a full scan and a
+shuffle of the delivered table. They are therefore materialized once per pipeline: read
+from a stored current-readings table when the caller has one (kept up to date by
+`merge_readings_upsert` or the upsert stream), otherwise checkpointed to the shared
+checkpoint folder, which also cuts the lineage a lost executor would have to recompute.
 """
 
 from __future__ import annotations
@@ -17,12 +24,14 @@ from pyspark.sql import functions as F
 
 from airlytics.operators import cleaning, current, features, indexing, scoring
 from airlytics.sources import tables
+from airlytics.storage import cut_lineage
 
 
 class ReadingsPipeline:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, current_table: str | None = None):
         self.spark = spark
         self.base = base
+        self.current_table = current_table
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -38,7 +47,9 @@ class ReadingsPipeline:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current.current_readings(self.raw)
+        if self.current_table is not None:
+            return self.spark.read.parquet(self.current_table).select(*current.READING_COLUMNS)
+        return cut_lineage(current.current_readings(self.raw))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -57,8 +68,9 @@ class ReadingsPipeline:
         return scoring.scored_rows(self.predictions, self.indexed)
 
 
-def pipeline(spark: SparkSession, base: str) -> ReadingsPipeline:
-    return ReadingsPipeline(spark, base)
+def pipeline(spark: SparkSession, base: str, current_table: str | None = None
+             ) -> ReadingsPipeline:
+    return ReadingsPipeline(spark, base, current_table)
 
 
 def first_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
