@@ -16,17 +16,21 @@ WAREHOUSE_CONF = "airlytics.warehouse.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for stored tables and checkpoints, read from the session."""
+    """The shared folder for stored tables, read from the session.
+
+    The configured `spark.checkpoint.dir` is used as given (Spark itself checkpoints into a
+    fresh subfolder per application), so stored tables and stream progress are found again
+    by the next application after a stop. It also makes sure `DataFrame.checkpoint` has a
+    folder to write to.
+    """
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not spark.sparkContext.getCheckpointDir():
+        if not ckpt:
+            raise RuntimeError("No shared checkpoint folder: set spark.checkpoint.dir on the session")
+        spark.sparkContext.setCheckpointDir(ckpt)
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        raise RuntimeError(
-            "No shared folder for stored tables: set spark.checkpoint.dir or "
-            f"{WAREHOUSE_CONF} on the session")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(ckpt)
     return os.path.join(ckpt.rstrip("/"), "airlytics")
 
 
