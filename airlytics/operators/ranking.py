@@ -1,70 +1,125 @@
-"""Exact ranks and order statistics within groups, without holding a group in one task.
-
-A window `row_number() OVER (PARTITION BY g ORDER BY v)` sorts a whole group in one task,
-and Spark's exact `percentile` keeps a group's distinct values in one buffer, so both
-break when one group holds a large share of the rows. Here the rows are sorted globally by
-(group, value) with range partitioning, which splits a large group over many partitions.
-Each row's position inside its partition comes from `monotonically_increasing_id`; a small
-table of per-(partition, group) counts (at most partitions x groups rows) gives every
-partition its offset within each group. Rank = offset + position within the partition.
-
-The sorted rows are checkpointed to the shared folder first, so the counts and the ranks
-are computed from the same materialized order even if executors are lost in between.
+"""Exact order statistics within groups (the value at a given rank), at any group size.
+
+Spark's exact `percentile` keeps a group's values in one buffer and a ranking window sorts a
+whole group in one task, so both break when one group (a season, the busiest station) holds
+a large share of the rows. Here each requested rank is found by narrowing a bracket:
+
+1. one aggregate gives every group its size and value range;
+2. each pass counts the rows inside every open bracket per bucket (`BUCKETS` equal-width
+   buckets between the bracket's ends, keeping each bucket's actual min and max) and keeps
+   the bucket holding the wanted rank; the per-bucket counts form a small table, and the
+   running total over one target's buckets is a window over at most `BUCKETS` rows;
+3. once a bracket holds at most `FINAL_ROWS` rows (or a single value) those rows are ranked
+   by a window partitioned by target, and the wanted row is picked.
+
+Each pass scans the value column once, with the open brackets (one row per group and wanted
+rank) broadcast to it and a partial aggregate, so no pass shuffles or sorts the full data.
+A NULL group key is a group of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlytics.storage import shared_dir
-
-_LOCAL_BITS = 33
-
-
-def ranked_within_groups(df: DataFrame, keys: list[str], value: str,
-                         out: str = "rank") -> DataFrame:
-    """Add the 1-based ascending rank of `value` within each group of `keys` (ties get
-    consecutive ranks in an arbitrary but fixed order) and the group size `n`."""
-    shared_dir(df.sparkSession)
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_first()]
-    with_id = df.sort(*order).withColumn("_id", F.monotonically_increasing_id())
-    pos = (with_id.withColumn("_part", F.shiftright("_id", _LOCAL_BITS))
-           .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    pos = pos.checkpoint(eager=True)
-
-    counts = pos.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_cnt"),
-                                             F.min("_local").alias("_first"))
-    # Offsets of each partition inside each group: a window over the small counts table.
-    by_group = Window.partitionBy(*keys).orderBy("_part")
-    offsets = (counts
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_cnt").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*keys))))
-    offs = offsets.select(F.col("_part").alias("_o__part"),
-                          *[F.col(k).alias(f"_o_{k}") for k in keys], "_offset", "_first", "n")
-    joined = pos.join(offs, _null_safe_keys(pos, offs, ["_part", *keys], "_o_"), "inner")
-    ranked = joined.withColumn(out, F.col("_offset") + F.col("_local") - F.col("_first") + 1)
-    return ranked.drop("_id", "_part", "_local", "_offset", "_first", "_o__part",
-                       *[f"_o_{k}" for k in keys])
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
-    """Join condition matching `keys` of `left` to `prefix`-renamed keys of `right`, where a
-    NULL key matches a NULL key (a NULL group is a group of its own)."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = term if cond is None else cond & term
+from airlytics.storage import cut_lineage
+
+BUCKETS = 1024
+FINAL_ROWS = 1_000_000
+MAX_PASSES = 24
+
+
+def _match(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+    """Null-safe equality of `cols` in `left` with the `prefix`-renamed columns of `right`."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[f"{prefix}{c}"])
     return cond
 
 
-def values_at_ranks(ranked: DataFrame, keys: list[str], value: str,
-                    targets: DataFrame, rank_col: str = "target_rank") -> DataFrame:
-    """Rows (keys, target_rank, value) of the values at the requested ranks per group."""
-    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
-                       F.col(rank_col).alias("_t_rank"))
-    cond = _null_safe_keys(ranked, t, keys, "_t_") & (ranked["rank"] == t["_t_rank"])
-    picked = ranked.join(t, cond, "inner")
-    return picked.select(*keys, F.col("_t_rank").alias(rank_col), value)
+def _renamed(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") if c in cols else F.col(c)
+                       for c in df.columns])
+
+
+def order_statistics(df: DataFrame, keys: list[str], value: str,
+                     targets: DataFrame, materialized: bool = False) -> DataFrame:
+    """Values at the requested ranks.
+
+    `targets` holds the group keys and `target_rank` (1-based, ascending, among the group's
+    non-NULL values). Returns keys, target_rank and `value` for every target whose rank
+    lies within its group. `materialized` says `df` is already stored (a checkpoint or a
+    table) and cheap to scan again.
+    """
+    rows = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    if not materialized:
+        rows = cut_lineage(rows)
+    ranges = _renamed(rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")),
+        keys, "_r_")
+    state = targets.join(ranges, _match(targets, ranges, keys, "_r_"), "inner")
+    state = cut_lineage(
+        state.filter((F.col("target_rank") >= 1) & (F.col("target_rank") <= F.col("_n")))
+        .select(*keys, "target_rank", "_lo", "_hi", F.lit(0).cast("bigint").alias("_below"),
+                F.col("_n").alias("_inside")))
+
+    for _ in range(MAX_PASSES):
+        is_open = (F.col("_inside") > FINAL_ROWS) & (F.col("_lo") < F.col("_hi"))
+        if state.filter(is_open).isEmpty():
+            break
+        narrowed = _narrow(rows, state.filter(is_open), keys)
+        state = cut_lineage(state.filter(~is_open).unionByName(narrowed))
+    return _pick(rows, state, keys)
+
+
+BRACKET = ("_lo", "_hi", "_below")
+
+
+def _tag_brackets(rows: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows inside each distinct bracket, tagged with it. Targets sharing a bracket share
+    its rows, so each row is read once per bracket, not once per target."""
+    b = _renamed(state.select(*keys, *BRACKET).distinct(), keys, "_b_")
+    # At most one row per group and wanted rank: a bounded table, broadcast to the scan.
+    joined = rows.join(F.broadcast(b), _match(rows, b, keys, "_b_"), "inner")
+    return (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .drop(*[f"_b_{k}" for k in keys]))
+
+
+def _per_target(per_bracket: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-bracket rows back to the targets of each bracket (a small table)."""
+    t = _renamed(state.select(*keys, "target_rank", *BRACKET), [*keys, *BRACKET], "_t_")
+    cond = _match(per_bracket, t, [*keys, *BRACKET], "_t_")
+    return per_bracket.join(F.broadcast(t), cond, "inner")
+
+
+def _narrow(rows: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    inside = _tag_brackets(rows, brackets, keys)
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(BUCKETS)),
+                     F.lit(BUCKETS - 1)).cast("int")
+    hist = inside.groupBy(*keys, *BRACKET, bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+    per_bracket = Window.partitionBy(*keys, *BRACKET).orderBy("_bucket")
+    cum = hist.withColumn("_upto", F.sum("_cnt").over(
+        per_bracket.rowsBetween(Window.unboundedPreceding, 0)))
+    cum = _per_target(cum, brackets, keys)
+    wanted = F.col("target_rank") - F.col("_below")
+    chosen = cum.filter((F.col("_upto") - F.col("_cnt") < wanted) & (wanted <= F.col("_upto")))
+    return chosen.select(*keys, "target_rank", F.col("_bmin").alias("_lo"),
+                         F.col("_bmax").alias("_hi"),
+                         (F.col("_below") + F.col("_upto") - F.col("_cnt")).alias("_below"),
+                         F.col("_cnt").alias("_inside"))
+
+
+def _pick(rows: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    single = state.filter(F.col("_lo") == F.col("_hi")).select(
+        *keys, "target_rank", F.col("_lo").alias("value"))
+    ranged = state.filter(F.col("_lo") < F.col("_hi"))
+    inside = _tag_brackets(rows, ranged, keys)
+    # Each window partition is one bracket: at most FINAL_ROWS rows.
+    per_bracket = Window.partitionBy(*keys, *BRACKET).orderBy("_v")
+    ranked = inside.withColumn("_pos", F.row_number().over(per_bracket))
+    picked = (_per_target(ranked, ranged, keys)
+              .filter(F.col("_pos") == F.col("target_rank") - F.col("_below"))
+              .select(*keys, "target_rank", F.col("_v").alias("value")))
+    return single.unionByName(picked)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airlytics.operators.bands import score_against_bands
 from airlytics.operators.current import current_readings
-from airlytics.operators.ranking import ranked_within_groups
+from airlytics.operators import ranking
 from airlytics.operators.series import rolling_mean_whole_series
 from airlytics.operators.upsert import CurrentReadingsStore
 from airlytics.plans.air_statistics import exact_quantiles
@@ -44,23 +44,27 @@ def test_whole_series_rolling_matches_single_task_window(spark, seed):
     assert a == b
 
 
-def test_ranks_within_groups_match_row_number(spark):
+@pytest.mark.parametrize("spread", [40, 1_000_000])
+def test_order_statistics_match_sorting(spark, monkeypatch, spread):
+    # Small brackets force several narrowing passes on a few hundred rows.
+    monkeypatch.setattr(ranking, "FINAL_ROWS", 5)
+    monkeypatch.setattr(ranking, "BUCKETS", 4)
     rnd = random.Random(5)
-    rows = [(rnd.choice(["a", "b", None]) if i % 3 else "a", float(rnd.randint(0, 40)))
+    rows = [(rnd.choice(["a", "b", None]) if i % 3 else "a", float(rnd.randint(0, spread)))
             for i in range(600)]
+    rows.append(("far", 1e300))
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = ranked_within_groups(df, ["g"], "v").select("g", "v", "rank", "n").collect()
-    by_group = {}
+    groups = {}
     for g, v in rows:
-        by_group.setdefault(g, []).append(v)
-    seen = {}
-    for r in got:
-        seen.setdefault(r.g, []).append((r.rank, r.v, r.n))
-    for g, vals in by_group.items():
-        ranked = sorted(seen[g])
-        assert [x[0] for x in ranked] == list(range(1, len(vals) + 1))
-        assert [x[1] for x in ranked] == sorted(vals)
-        assert {x[2] for x in ranked} == {len(vals)}
+        groups.setdefault(g, []).append(v)
+    wanted = [(g, r) for g, vals in groups.items() for r in {1, len(vals), (len(vals) + 1) // 2, 7}
+              if r <= len(vals)]
+    targets = spark.createDataFrame(wanted, "g string, target_rank long")
+    got = {(r.g, r.target_rank): r.value
+           for r in ranking.order_statistics(df, ["g"], "v", targets).collect()}
+    assert len(got) == len(wanted)
+    for g, r in wanted:
+        assert got[(g, r)] == sorted(groups[g])[r - 1]
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):
