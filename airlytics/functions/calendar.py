@@ -37,6 +37,16 @@ def sql_season(ts: str) -> str:
     return f"(CASE {whens} END)"
 
 
+def parse_timestamp(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss",
+                    lenient: bool = False) -> Column:
+    """Wall-clock timestamp (no time zone) from text in `fmt`. Strict parsing fails the job
+    on bad text; lenient parsing gives NULL instead."""
+    t = F.col(text) if isinstance(text, str) else text
+    if lenient:
+        return F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
+    return F.to_timestamp_ntz(t, F.lit(fmt))
+
+
 def calendar_columns(ts: Column | str, *, with_year: bool = True) -> dict[str, Column]:
     """hour 0-23, day_of_week with Sunday as 1, month and (optionally) year."""
     t = F.col(ts) if isinstance(ts, str) else ts

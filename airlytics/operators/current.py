@@ -23,14 +23,15 @@ KEY = ("sensor_id", "datetime")
 READING_COLUMNS: tuple[str, ...] = tuple(f.name for f in S.AIR_READINGS.fields)
 
 
-def latest_per_key(df: DataFrame, key: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """Keep, per `key`, the row that is largest in the `order` columns (compared in turn).
-
-    All other columns are carried along; rows equal in `key` and `order` must be equal.
-    """
+def survivor_per_key(df: DataFrame, key: tuple[str, ...], order: tuple[str, ...],
+                     largest: bool = True) -> DataFrame:
+    """Keep, per `key`, the row that is largest (or smallest) in the `order` columns,
+    compared in turn. All other columns are carried along; rows equal in `key` and `order`
+    must be equal."""
     cols = df.columns
     rest = [c for c in cols if c not in key and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    best = (F.max(packed) if largest else F.min(packed)).alias("_best")
     return (df.groupBy(*key).agg(best)
             .select(*[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in cols]))
 
@@ -38,4 +39,4 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...], order: tuple[str, ...])
 def current_readings(raw: DataFrame) -> DataFrame:
     """One row per (sensor_id, datetime): the delivery with the latest received_at, then
     the larger reading_id. All values are copied unchanged."""
-    return latest_per_key(raw.select(*READING_COLUMNS), KEY, ("received_at", "reading_id"))
+    return survivor_per_key(raw.select(*READING_COLUMNS), KEY, ("received_at", "reading_id"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics import schema as S
+from airlytics.operators.current import survivor_per_key
 
 # Column names of an uploaded file's header line, in order.
 HEADER = "datetime,pm25,pm10,no2,co,so2,o3,temp,rh,wind,rain"
@@ -91,12 +92,10 @@ def classify_lines(uploads: DataFrame, stations: DataFrame) -> DataFrame:
 def first_deliveries(good: DataFrame) -> DataFrame:
     """Per (station_id, datetime), the line of the earliest-landed file, then the smallest
     line_no (then the file name, so equal landing times still give one answer)."""
-    order = ("landed_at", "file_name", "line_no")
-    rest = [c for c in UPLOAD_COLUMNS if c not in ("station_id", "datetime", *order)]
-    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_b")
-    return (good.groupBy("station_id", "datetime").agg(best)
-            .select(*[F.col(c) if c in ("station_id", "datetime") else F.col(f"_b.{c}").alias(c)
-                      for c in UPLOAD_COLUMNS]))
+    rows = good.select(*UPLOAD_COLUMNS, "landed_at")
+    first = survivor_per_key(rows, ("station_id", "datetime"),
+                             ("landed_at", "file_name", "line_no"), largest=False)
+    return first.select(*UPLOAD_COLUMNS)
 
 
 def typed_readings(classified: DataFrame) -> DataFrame:
