@@ -11,6 +11,7 @@ from airlytics.storage import table_location, write_table
 
 
 def classified_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed upload line with its status, reason and parsed values."""
     return U.classify_lines(tables.csv_uploads(spark, base), tables.stations(spark, base))
 
 
