@@ -8,8 +8,9 @@ Batch cleaning runs in three steps over all ten measures:
    no value at all stays NULL.
 3. Rows with a negative pollutant are removed; weather is not checked.
 
-The means come from one aggregate pass that yields a single row, joined back as a
-broadcast, so filling costs one extra scan and no shuffle of the readings.
+The means are scalar subqueries: Spark merges them into one aggregate pass, runs it once,
+and uses the results as values in the fill, so filling costs one extra scan, no join and
+no shuffle of the readings.
 """
 
 from __future__ import annotations
@@ -42,31 +43,25 @@ def nan_to_null(df: DataFrame, cols: Iterable[str] = S.MEASURES) -> DataFrame:
         for c in cols})
 
 
-def column_means(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """One row holding `_mean_<col>` for each column: a global aggregate, so one row always."""
-    return df.agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
+def mean_of(df: DataFrame, col: str) -> Column:
+    """The mean of `col` over all of `df`, as a value (a scalar subquery run once)."""
+    return df.select(F.avg(col)).scalar()
 
 
-def fill_with(df: DataFrame, means: DataFrame, cols: Iterable[str],
-              targets: dict[str, str] | None = None) -> DataFrame:
-    """Fill NULLs of each column from a one-row frame of means.
-
-    `targets` maps a column to fill onto the mean column it takes (default: its own).
-    The one-row frame is broadcast, so the readings are not shuffled.
-    """
+def fill_with_means(df: DataFrame, source: DataFrame, cols: Iterable[str],
+                    targets: dict[str, str] | None = None) -> DataFrame:
+    """Fill NULLs of each column with the mean over `source` of the column it maps to in
+    `targets` (default: its own)."""
     cols = list(cols)
     targets = targets or {c: c for c in cols}
-    joined = df.crossJoin(F.broadcast(means))
-    filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{targets[c]}"))
-                                 for c in cols})
-    return filled.drop(*means.columns)
+    return df.withColumns({c: F.coalesce(F.col(c), mean_of(source, targets[c])) for c in cols})
 
 
 def impute_mean(df: DataFrame, cols: Iterable[str] = S.MEASURES,
-                means: DataFrame | None = None) -> DataFrame:
-    """Replace NULLs by the whole-table mean of each column (or by caller-given means)."""
-    cols = list(cols)
-    return fill_with(df, means if means is not None else column_means(df, cols), cols)
+                source: DataFrame | None = None) -> DataFrame:
+    """Replace NULLs by the whole-table mean of each column, taken over `source` (default:
+    `df` itself), e.g. the training rows only."""
+    return fill_with_means(df, source if source is not None else df, cols)
 
 
 def valid_pollutants(cols: Iterable[str] = S.POLLUTANTS) -> Column:
@@ -105,7 +100,7 @@ def clean_readings(current: DataFrame, stations: DataFrame) -> DataFrame:
 
 def cleaning_counts(current: DataFrame, clean: DataFrame) -> DataFrame:
     """rows_before, rows_after and rows_removed of the validity filter."""
-    before = current.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = clean.agg(F.count(F.lit(1)).alias("rows_after"))
-    return (before.crossJoin(after)
+    after = clean.select(F.count(F.lit(1))).scalar()
+    return (current.agg(F.count(F.lit(1)).alias("rows_before"))
+            .withColumn("rows_after", after)
             .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlytics import schema as S
 from airlytics.functions.calendar import BATCH_PI, EXACT_PI, calendar_columns, cyclical_hour
-from airlytics.operators.cleaning import column_means, fill_with
+from airlytics.operators.cleaning import fill_with_means
 
 LAG_COLUMNS: tuple[str, ...] = ("pm25_lag1", "pm25_lag3", "pm10_lag1", "aqi_lag1",
                                 "pm25_rolling_avg")
@@ -73,8 +73,7 @@ def feature_table(indexed: DataFrame) -> DataFrame:
     with_cal = indexed.withColumns(calendar_columns("datetime"))
     with_cyc = with_cal.withColumns(cyclical_hour("hour", BATCH_PI))
     with_lags = interactions(lag_features(with_cyc, (-3, -1)))
-    means = column_means(indexed, sorted(set(LAG_SOURCES.values())))
-    filled = fill_with(with_lags, means, LAG_COLUMNS, LAG_SOURCES)
+    filled = fill_with_means(with_lags, indexed, LAG_COLUMNS, LAG_SOURCES)
     return filled.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -378,16 +378,15 @@ def predictions_page(spark: SparkSession, base: str, run_id: int = 501, zone: st
     if category.lower() != "all":
         label = A.CATEGORY_SLUGS.get(category.lower(), category)
         rows = rows.filter(F.col("aqi_category") == F.lit(label))
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn(
-        "pages", F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(per_page))).cast("bigint"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    pages = F.greatest(F.lit(1), F.ceil(total / F.lit(per_page))).cast("bigint")
     form = sample_columns()
     shown = ("datetime", "zone", "actual_aqi", "predicted_aqi", "error", "aqi_category")
     paged = (rows.orderBy("reading_id").offset((page - 1) * per_page).limit(per_page)
              .select("reading_id", *[form[name].alias(name) for name in shown]))
-    return (paged.crossJoin(F.broadcast(total))
-            .withColumn("page", F.lit(page).cast("int"))
-            .select("reading_id", "datetime", "zone", "actual_aqi", "predicted_aqi", "error",
-                    "aqi_category", "total", "pages", "page"))
+    return paged.select("reading_id", "datetime", "zone", "actual_aqi", "predicted_aqi",
+                        "error", "aqi_category", total.alias("total"), pages.alias("pages"),
+                        F.lit(page).cast("int").alias("page"))
 
 
 PREDICTIONS_PAGE_SQL = Q.with_stages(Q.SCORED_ROWS + """,
@@ -409,15 +408,15 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per run, the dashboard headline: raw, clean and test rows, feature and zone counts,
     mean prediction (2 dp) and its category."""
     p = pipeline(spark, base)
-    totals = p.raw.agg(F.count(F.lit(1)).alias("total_records"))
-    clean = p.indexed.agg(F.count(F.lit(1)).alias("clean_records"))
+    totals = p.raw.select(F.count(F.lit(1))).scalar()
+    clean = p.indexed.select(F.count(F.lit(1))).scalar()
     per_run = p.scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("test_records"),
         F.count_distinct("zone").alias("zones_count"),
         round_half_up(F.avg("prediction"), 2).alias("avg_aqi"))
-    # totals and clean are one-row aggregates: the cross joins are broadcasts of one row.
-    return (per_run.crossJoin(F.broadcast(totals)).crossJoin(F.broadcast(clean))
-            .select("run_id", "total_records", "clean_records", "test_records",
+    return (per_run
+            .select("run_id", totals.alias("total_records"), clean.alias("clean_records"),
+                    "test_records",
                     F.lit(FEATURES_COUNT).cast("int").alias("features_count"), "zones_count",
                     "avg_aqi", A.category("avg_aqi").alias("avg_category")))
 

@@ -142,12 +142,11 @@ def _bundle(out: RunOutputs, spark: SparkSession, base: str, scored: DataFrame,
                 .agg(round_half_up(F.avg("prediction"), 2).alias("avg_aqi")))
     out.parquet("category_distribution", scored.groupBy("run_id", "aqi_category").agg(
         F.count(F.lit(1)).alias("count")))
-    totals = raw_total.agg(F.count(F.lit(1)).alias("total_records"))
-    cleaned = clean.agg(F.count(F.lit(1)).alias("clean_records"))
     summary = (scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("test_records"), F.count_distinct("zone").alias("zones_count"),
         round_half_up(F.avg("prediction"), 2).alias("avg_aqi"))
-        .crossJoin(F.broadcast(totals)).crossJoin(F.broadcast(cleaned))
+        .withColumn("total_records", raw_total.select(F.count(F.lit(1))).scalar())
+        .withColumn("clean_records", clean.select(F.count(F.lit(1))).scalar())
         .withColumn("avg_category", A.category("avg_aqi")))
     out.parquet("data_summary", summary)
     out.parquet("pollutant_stats", raw_profile.pollutant_stats_web(spark, base))

@@ -63,8 +63,9 @@ def test_empty_input_gives_empty_results(spark):
     ix = indexing.index_readings(clean)
     names = {"avg": "a", "max": "b", "min": "c", "std": "d", "count": "n"}
     assert air_reports.zone_statistics(ix, "aqi", ["zone"], names).count() == 0
-    means = cleaning.column_means(empty, ["pm25"]).first()
-    assert means[0] is None
+    filled = cleaning.impute_mean(empty, ["pm25"])
+    assert filled.count() == 0
+    assert empty.select(cleaning.mean_of(empty, "pm25")).count() == 0
 
 
 def test_single_row_zone_has_null_spread(spark):
