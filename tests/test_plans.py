@@ -47,7 +47,7 @@ def test_top_k_per_station_limits_before_shuffle(spark):
 
 
 def test_profile_scan_reads_only_needed_columns(spark):
-    text = plan(raw_profile.pm25_exceedance_count(spark, BASE))
-    schema = re.search(r"ReadSchema: struct<([^>]*)>", spark.createDataFrame(
-        [], "x int")._jdf.queryExecution().toString()) or None
-    assert "pm25" in text and "pm10" not in text and schema is None
+    df = raw_profile.pm25_exceedance_count(spark, BASE)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    read = re.search(r"ReadSchema: struct<([^>]*)>", text)
+    assert read is not None and read.group(1) == "pm25:double"
