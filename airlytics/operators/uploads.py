@@ -76,8 +76,10 @@ def classify_lines(uploads: DataFrame, stations: DataFrame) -> DataFrame:
         ok = missing | numeric
         ok_values = ok if ok_values is None else ok_values & ok
 
-    skipped = ((F.col("_text") == "") | F.col("_text").startswith("#")
-               | ((F.col("line_no") == 1) & (F.col("_header_key") == HEADER)))
+    # A file with no known station has only bad lines, its header and blank lines too.
+    skipped = F.col("station_id").isNotNull() & (
+        (F.col("_text") == "") | F.col("_text").startswith("#")
+        | ((F.col("line_no") == 1) & (F.col("_header_key") == HEADER)))
     reason = (F.when(F.col("station_id").isNull(), REASON_STATION)
               .when(F.size(fields) != FIELD_COUNT, REASON_FIELDS)
               .when(ts.isNull(), REASON_TIME)

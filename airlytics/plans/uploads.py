@@ -58,7 +58,8 @@ typed AS (
   FROM parsed),
 classified AS (
   SELECT *,
-    CASE WHEN txt = '' OR starts_with(txt, '#')
+    CASE WHEN station_id IS NULL THEN 'bad'
+         WHEN txt = '' OR starts_with(txt, '#')
               OR (line_no = 1 AND lower(regexp_replace(regexp_replace(txt, '^' || chr(65279), ''),
                                                        '\\s', '', 'g')) = '{U.HEADER}')
          THEN 'skipped'
