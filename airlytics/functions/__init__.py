@@ -1,0 +1 @@
+"""Column expressions: AQI curves and bands, zones, calendar features, rounding."""

@@ -1,0 +1 @@
+"""The jobs: one function per query, taking (spark, folder of input tables)."""
