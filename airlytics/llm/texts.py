@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 WORD = re.compile(r"\w+")
-CHUNK_BYTES = 4_000_000
-MEMO_ENTRIES = 400_000
+CHUNK_BYTES = 2_000_000
+MEMO_ENTRIES = 150_000
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
