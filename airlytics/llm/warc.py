@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,6 +28,7 @@ from airlytics import storage
 from airlytics.llm.texts import chunks, table
 
 FRAME_BYTES = 1_000_000
+TASK_BYTES = 32_000_000
 LEVEL = 3
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -219,7 +221,10 @@ def read_records(index: DataFrame) -> DataFrame:
     kinds = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()),
                        ("refers_to", pa.int64()), ("payload_digest", pa.string()),
                        ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-    placed = index.repartition("file", "frame").sortWithinPartitions("file", "frame", "offset")
+    # Index rows are small, so their own size says nothing about the work that they stand for.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    placed = index.repartition(math.ceil(total / TASK_BYTES) or 1, "file", "frame")
+    placed = placed.sortWithinPartitions("file", "frame", "offset")
     return placed.mapInArrow(read, RECORD)
 
 
