@@ -43,10 +43,19 @@ def parse_timestamp(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss",
     on bad text; lenient parsing gives NULL instead."""
     t = F.col(text) if isinstance(text, str) else text
     if lenient:
-        return F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
+        # Read as UTC, so that no zone's missing or doubled hour gets in the way.
+        instant = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(f"{fmt} xx"))
+        return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+            secs=F.unix_seconds(instant))
     return F.to_timestamp_ntz(t, F.lit(fmt))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one wall-clock time to another, whatever the session's time zone."""
+    a, b = (F.col(t) if isinstance(t, str) else t for t in (start, end))
+    return (b - a).cast("interval second").cast("bigint")
+
+
 def calendar_columns(ts: Column | str, *, with_year: bool = True) -> dict[str, Column]:
     """hour 0-23, day_of_week with Sunday as 1, month and (optionally) year."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -4,11 +4,9 @@ Each band of a pollutant covers c_lo <= C <= c_hi (both ends closed) and maps it
 onto i_lo..i_hi. When bands overlap, the smallest band_no wins; a value no band covers
 (a gap, or beyond the table) scores 500 and is flagged as unmatched.
 
-The readings are never shuffled: each pollutant's bands are gathered into one sorted array
-(a handful of rows), that small table is broadcast after its size is checked, and the first
-covering band is found with array functions inside each row. A breakpoint table too large
-to broadcast is joined on (pollutant, concentration bin) instead, with each band copied
-into the bins it overlaps.
+The readings are neither shuffled nor joined: the bands are gathered into one value, a sorted
+array for each pollutant, and the first covering band is found with array functions inside each
+row. The plan is the same for any breakpoint table, open-ended bands included.
 """
 
 from __future__ import annotations
@@ -19,10 +17,6 @@ from pyspark.sql import functions as F
 from airlytics import schema as S
 
 UNMATCHED_INDEX = 500.0
-# Breakpoint tables up to this many rows are broadcast; larger ones take the binned join.
-MAX_BROADCAST_BANDS = 100_000
-# Width of the concentration bins of the binned join.
-BIN_WIDTH = 10.0
 
 
 def readings_long(readings: DataFrame, pollutants=S.POLLUTANTS) -> DataFrame:
@@ -47,37 +41,17 @@ def _finish(with_band: DataFrame) -> DataFrame:
         band.isNotNull().alias("matched"))
 
 
-def score_against_bands(readings: DataFrame, band_table: DataFrame,
-                        max_broadcast: int = MAX_BROADCAST_BANDS) -> DataFrame:
+def score_against_bands(readings: DataFrame, band_table: DataFrame) -> DataFrame:
     """(reading_id, pollutant, concentration, band_no, sub_index, matched) per reading and
     pollutant."""
-    long = readings_long(readings)
-    bands = band_table.dropDuplicates()
-    if bands.count() <= max_broadcast:
-        return _score_broadcast(long, bands)
-    return _score_binned(long, bands)
-
-
-def _score_broadcast(long: DataFrame, bands: DataFrame) -> DataFrame:
-    per_pollutant = bands.groupBy("pollutant").agg(F.array_sort(F.collect_list(
-        F.struct("band_no", "c_lo", "c_hi", "i_lo", "i_hi"))).alias("_bands"))
-    joined = long.join(F.broadcast(per_pollutant), "pollutant", "left")
+    per_pollutant = (band_table.filter(F.col("pollutant").isin(*S.POLLUTANTS)).groupBy("pollutant")
+                     .agg(F.array_sort(F.collect_set(
+                         F.struct("band_no", "c_lo", "c_hi", "i_lo", "i_hi"))).alias("bands")))
+    by_pollutant = per_pollutant.agg(F.map_from_entries(F.collect_list(
+        F.struct("pollutant", "bands")))).scalar()
+    long = readings_long(readings).withColumn("_bands", F.try_element_at(by_pollutant,
+                                                                         F.col("pollutant")))
     covering = F.filter("_bands",
                         lambda b: (b["c_lo"] <= F.col("concentration"))
                         & (F.col("concentration") <= b["c_hi"]))
-    return _finish(joined.withColumn("_band", F.get(covering, 0)))
-
-
-def _score_binned(long: DataFrame, bands: DataFrame) -> DataFrame:
-    w = F.lit(BIN_WIDTH)
-    binned_bands = bands.withColumn(
-        "_bbin", F.explode(F.sequence(F.floor(F.col("c_lo") / w), F.floor(F.col("c_hi") / w))))
-    keyed = long.withColumn("_bin", F.floor(F.col("concentration") / w))
-    cand = keyed.join(binned_bands.withColumnRenamed("pollutant", "_bp"),
-                      (keyed["pollutant"] == F.col("_bp")) & (F.col("_bin") == F.col("_bbin"))
-                      & (F.col("c_lo") <= F.col("concentration"))
-                      & (F.col("concentration") <= F.col("c_hi")), "left")
-    best = cand.groupBy("reading_id", "pollutant", "concentration").agg(
-        F.min(F.when(F.col("band_no").isNotNull(),
-                     F.struct("band_no", "c_lo", "c_hi", "i_lo", "i_hi"))).alias("_band"))
-    return _finish(best)
+    return _finish(long.withColumn("_band", F.get(covering, 0)))

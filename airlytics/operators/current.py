@@ -36,7 +36,10 @@ def survivor_per_key(df: DataFrame, key: tuple[str, ...], order: tuple[str, ...]
             .select(*[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in cols]))
 
 
-def current_readings(raw: DataFrame) -> DataFrame:
+def current_readings(raw: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
     """One row per (sensor_id, datetime): the delivery with the latest received_at, then
-    the larger reading_id. All values are copied unchanged."""
-    return survivor_per_key(raw.select(*READING_COLUMNS), KEY, ("received_at", "reading_id"))
+    the larger reading_id. The `columns` asked for are copied unchanged; only they and the
+    ones that decide are read and shuffled."""
+    order = ("received_at", "reading_id")
+    needed = [c for c in READING_COLUMNS if c in {*KEY, *order, *columns}]
+    return survivor_per_key(raw.select(*needed), KEY, order).select(*columns)

@@ -12,8 +12,8 @@ a large share of the rows. Here each requested rank is found by narrowing a brac
 3. once a bracket holds at most `FINAL_ROWS` rows (or a single value) those rows are ranked
    by a window partitioned by target, and the wanted row is picked.
 
-Each pass scans the value column once, with the open brackets (one row per group and wanted
-rank) broadcast to it and a partial aggregate, so no pass shuffles or sorts the full data.
+Each pass scans the value column once and joins the open brackets (one row per group and wanted
+rank, which the planner broadcasts while they are few) before a partial aggregate.
 A NULL group key is a group of its own.
 """
 
@@ -26,7 +26,6 @@ from airlytics.storage import cut_lineage
 
 BUCKETS = 1024
 FINAL_ROWS = 1_000_000
-MAX_PASSES = 24
 
 
 def _match(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
@@ -63,8 +62,9 @@ def order_statistics(df: DataFrame, keys: list[str], value: str,
         .select(*keys, "target_rank", "_lo", "_hi", F.lit(0).cast("bigint").alias("_below"),
                 F.col("_n").alias("_inside")))
 
-    for _ in range(MAX_PASSES):
-        is_open = (F.col("_inside") > FINAL_ROWS) & (F.col("_lo") < F.col("_hi"))
+    # Every pass parts a bracket's largest value from its smallest, so brackets always shrink.
+    is_open = (F.col("_inside") > FINAL_ROWS) & (F.col("_lo") < F.col("_hi"))
+    while True:
         if state.filter(is_open).isEmpty():
             break
         narrowed = _narrow(rows, state.filter(is_open), keys)
@@ -79,8 +79,7 @@ def _tag_brackets(rows: DataFrame, state: DataFrame, keys: list[str]) -> DataFra
     """Rows inside each distinct bracket, tagged with it. Targets sharing a bracket share
     its rows, so each row is read once per bracket, not once per target."""
     b = _renamed(state.select(*keys, *BRACKET).distinct(), keys, "_b_")
-    # At most one row per group and wanted rank: a bounded table, broadcast to the scan.
-    joined = rows.join(F.broadcast(b), _match(rows, b, keys, "_b_"), "inner")
+    joined = rows.join(b, _match(rows, b, keys, "_b_"), "inner")
     return (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
             .drop(*[f"_b_{k}" for k in keys]))
 
@@ -89,14 +88,16 @@ def _per_target(per_bracket: DataFrame, state: DataFrame, keys: list[str]) -> Da
     """Join per-bracket rows back to the targets of each bracket (a small table)."""
     t = _renamed(state.select(*keys, "target_rank", *BRACKET), [*keys, *BRACKET], "_t_")
     cond = _match(per_bracket, t, [*keys, *BRACKET], "_t_")
-    return per_bracket.join(F.broadcast(t), cond, "inner")
+    return per_bracket.join(t, cond, "inner")
 
 
 def _narrow(rows: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     inside = _tag_brackets(rows, brackets, keys)
     width = F.col("_hi") - F.col("_lo")
-    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(BUCKETS)),
-                     F.lit(BUCKETS - 1)).cast("int")
+    # The ends have buckets of their own even where the width overflows.
+    share = F.nanvl(((F.col("_v") - F.col("_lo")) / width).cast("double"), F.lit(0.0))
+    bucket = (F.when(F.col("_v") == F.col("_lo"), 0).when(F.col("_v") == F.col("_hi"), BUCKETS)
+              .otherwise(F.least(F.floor(share * BUCKETS), F.lit(BUCKETS - 1)))).cast("int")
     hist = inside.groupBy(*keys, *BRACKET, bucket.alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
     per_bracket = Window.partitionBy(*keys, *BRACKET).orderBy("_bucket")

@@ -51,6 +51,13 @@ class ReadingsPipeline:
             return self.spark.read.parquet(self.current_table).select(*current.READING_COLUMNS)
         return cut_lineage(current.current_readings(self.raw))
 
+    def current_of(self, *columns: str) -> DataFrame:
+        """These columns of the current readings, for jobs that read them once: nothing is
+        stored, and the scan and shuffle carry no other column."""
+        if self.current_table is not None:
+            return self.current.select(*columns)
+        return current.current_readings(self.raw, columns)
+
     @cached_property
     def clean(self) -> DataFrame:
         return cleaning.clean_readings(self.current, self.stations)

@@ -318,7 +318,7 @@ FROM hourly GROUP BY run_id""")
 
 def sample_columns() -> dict[str, Column]:
     """The dashboard's row form of a scored row, by output name."""
-    cols = {"datetime": F.date_format("datetime", TIMESTAMP_TEXT), "zone": F.col("zone")}
+    cols = {"datetime": F.col("datetime").cast("string"), "zone": F.col("zone")}
     for c in ("pm25", "pm10", "no2", "co", "so2", "o3"):
         cols[c] = round_half_up(c, 2 if c == "co" else 1)
     cols["actual_aqi"] = round_half_up("aqi", 2)

@@ -1,22 +1,14 @@
-"""Shared fixtures: one local Spark session and helpers to compare with DuckDB."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from airlytics.schema import TABLES
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(DATA_DIR, sf)
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +19,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g")
+               .config("spark.executorEnv.PYTHONPATH", ROOT)
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -35,35 +28,3 @@ def spark():
     warehouse = tempfile.mkdtemp(prefix="airlytics-wh-")
     session.conf.set("airlytics.warehouse.dir", warehouse)
     yield session
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(base, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
-    return v
-
-
-def normalized(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
-
-
-def assert_same_rows(spark_rows, duck_rows, digits: int = 9):
-    a = normalized(spark_rows, digits)
-    b = normalized(duck_rows, digits)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"rows differ:\n spark  {x}\n duckdb {y}"

@@ -16,7 +16,7 @@ from airlytics.operators import ranking
 from airlytics.operators.series import rolling_mean_whole_series
 from airlytics.operators.upsert import CurrentReadingsStore
 from airlytics.plans.air_statistics import exact_quantiles
-from conftest import sf_dir
+from support import sf_dir
 
 BASE = dt.datetime(2021, 1, 1)
 
@@ -92,14 +92,37 @@ def test_band_scoring_with_gaps_and_overlaps(spark):
                                      "reading_id long, pm25 double")
     for col in ("pm10", "no2", "co", "so2", "o3"):
         readings = readings.withColumn(col, F.lit(1.0))
-    for limit in (100_000, 0):  # broadcast path, then the binned join
-        got = {r.reading_id: r for r in score_against_bands(readings, bdf, max_broadcast=limit)
-               .filter("pollutant = 'pm25'").collect()}
-        assert round(got[1].sub_index, 2) == 57.10 and got[1].band_no == 2
-        assert got[2].sub_index == 500.0 and not got[2].matched and got[2].band_no is None
-        assert got[3].sub_index == 500.0 and not got[3].matched
-        assert got[4].band_no == 2
-        assert got[5].sub_index == 50.0 and got[5].matched
+    got = {r.reading_id: r for r in score_against_bands(readings, bdf)
+           .filter("pollutant = 'pm25'").collect()}
+    assert round(got[1].sub_index, 2) == 57.10 and got[1].band_no == 2
+    assert got[2].sub_index == 500.0 and not got[2].matched and got[2].band_no is None
+    assert got[3].sub_index == 500.0 and not got[3].matched
+    assert got[4].band_no == 2
+    assert got[5].sub_index == 50.0 and got[5].matched
+
+
+def test_band_without_upper_end(spark):
+    bdf = spark.createDataFrame([("co", 1, 0.0, float("inf"), 7.0, 7.0)],
+                                "pollutant string, band_no int, c_lo double, c_hi double, "
+                                "i_lo double, i_hi double")
+    readings = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 9e9, 1.0, 1.0)],
+                                     "reading_id long, pm25 double, pm10 double, no2 double, "
+                                     "co double, so2 double, o3 double")
+    rows = {r.pollutant: r for r in score_against_bands(readings, bdf).collect()}
+    assert rows["co"].matched and rows["co"].sub_index == 7.0
+    assert not rows["pm25"].matched and rows["pm25"].sub_index == 500.0
+
+
+def test_ranks_in_widely_spread_values(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "FINAL_ROWS", 1)
+    # Equal-width buckets part off only one value in each pass; the width itself overflows.
+    values = sorted([-1.7e308, 1.7e308, *[10.0 ** e for e in range(-40, 300, 10)]])
+    rows = spark.createDataFrame([("a", v) for v in values], "k string, v double")
+    wanted = spark.createDataFrame([("a", r) for r in (1, 18, len(values))],
+                                   "k string, target_rank long")
+    got = {r.target_rank: r.value for r in ranking.order_statistics(
+        rows, ["k"], "v", wanted).collect()}
+    assert got == {1: values[0], 18: values[17], len(values): values[-1]}
 
 
 def test_upserts_commute_and_are_idempotent(spark, tmp_path):

@@ -10,7 +10,7 @@ from airlytics.functions.aqi import category
 from airlytics.operators.features import NUMERIC_FEATURES
 from airlytics.plans import modeling
 from airlytics.plans.pipeline import pipeline
-from conftest import sf_dir
+from support import sf_dir
 
 BASE = sf_dir("sf0.01")
 
@@ -82,7 +82,7 @@ def test_forest_beats_the_mean_and_stays_in_range(spark, forest):
     assert rmse < rmse_mean
     sse = ((forest.aqi - forest.prediction) ** 2).sum()
     sst = ((forest.aqi - forest.aqi.mean()) ** 2).sum()
-    assert 1 - sse / sst > 0.85
+    assert 1 - sse / sst >= 0.9
 
 
 def test_importances_and_forecast(spark, forest):

@@ -9,7 +9,7 @@ import pytest
 
 from airlytics.plans import air_reports, air_statistics, quality_reports, raw_profile, readings_jobs
 from airlytics.plans import run_reports
-from conftest import sf_dir
+from support import sf_dir
 
 BASE = sf_dir("sf0.001")
 

@@ -11,7 +11,7 @@ from airlytics.functions import aqi as A
 from airlytics.operators import cleaning, current, indexing
 from airlytics.plans import air_reports, run_reports
 from airlytics.sources import tables
-from conftest import sf_dir
+from support import sf_dir
 
 
 @pytest.mark.parametrize("profile", ["batch", "web"])

@@ -9,7 +9,7 @@ from airlytics.operators.current import current_readings
 from airlytics.sources import tables
 from airlytics.streaming import readings as R
 from airlytics.streaming import uploads as SU
-from conftest import sf_dir
+from support import sf_dir
 
 
 def same_rows(a, b):
