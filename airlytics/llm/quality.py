@@ -26,7 +26,7 @@ SAMPLE = 5_000
 SAMPLE_LETTERS = 20_000
 STEPS = 300
 RATE = 0.1
-RIDGE = 1e-3
+RIDGE = 1e-4
 THRESHOLD = 0.7
 NEWLINE = 10
 
@@ -141,14 +141,21 @@ def marginals(model: Model, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     return good, agree
 
 
+def _constant(good: bool) -> Model:
+    """A model that gives every text the same score."""
+    weights = np.zeros(FEATURES)
+    weights[-1] = 20 if good else -20
+    return Model(weights, 0.0)
+
+
 def fit(lines: Lines, labels: np.ndarray, steps: int = STEPS) -> Model:
     """Weights that make the documents' labels likely on all their lines (Adam, ridge penalty).
 
     Lines count by their length within the document, and documents of either label as a whole
-    count alike. Without documents of both labels the model scores all texts alike.
+    count alike. If all labels are equal, so are all scores: that label's.
     """
-    if len(set(labels.tolist())) < 2:
-        return Model(np.zeros(FEATURES), 0.0)
+    if labels.min() == labels.max():
+        return _constant(good=bool(labels[0]))
     truth = np.repeat(labels, lines.counts).astype(float)
     text = np.repeat(np.arange(len(labels)), lines.counts)
     share = (lines.lengths + 1) / np.bincount(text, lines.lengths + 1)[text]
@@ -181,7 +188,8 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
                   sample_letters: int = SAMPLE_LETTERS) -> Model:
     """Fit the model on up to `sample` documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
-    The sample is gathered in one task; only the weights reach the driver program.
+    The sample is gathered in one task; only the weights reach the driver program. Without any
+    labelled document nothing speaks against a text, and all score 1.
     """
     order = F.xxhash64("doc_id")
     chosen = labels.filter(F.col("quality").isin(0, 1)).select(
@@ -189,19 +197,19 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     texts = docs.filter(F.length("text") <= sample_letters).select("doc_id", "text")
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if rows is None or not rows.num_rows:
-            model = Model(np.zeros(FEATURES), 0.0)
-        else:
-            model = fit(describe(rows["text"].to_pylist()), rows["quality"].to_numpy())
-        yield pa.RecordBatch.from_pydict({"weights": pa.array([[*model.weights, model.same]],
-                                                              pa.list_(pa.float64()))})
-
-    weights = (chosen.join(texts, "doc_id").repartition(1)
-               .sortWithinPartitions(order, "doc_id", "text", "quality")
-               .select("text", F.col("quality").cast("long").alias("quality"))
-               .mapInArrow(train, "weights array<double>").first()[0])
-    return Model(np.array(weights[:-1]), weights[-1])
+        if rows := [b for b in batches if b.num_rows]:
+            sampled = pa.Table.from_batches(rows)
+            model = fit(describe(sampled["text"].to_pylist()), sampled["quality"].to_numpy())
+            yield pa.RecordBatch.from_pydict({"weights": pa.array(
+                [[*model.weights, model.same]], pa.list_(pa.float64()))})
+
+    fitted = (chosen.join(texts, "doc_id").repartition(1)
+              .sortWithinPartitions(order, "doc_id", "text", "quality")
+              .select("text", F.col("quality").cast("long").alias("quality"))
+              .mapInArrow(train, "weights array<double>").first())
+    if fitted is None:
+        return _constant(good=True)
+    return Model(np.array(fitted.weights[:-1]), fitted.weights[-1])
 
 
 def score_texts(df: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
