@@ -28,6 +28,8 @@ from airlytics.llm.texts import Memo, chunks, table
 
 VOCABULARY = "word_bpe_49k.json"
 NO_PAIR = 1 << 62
+KNOWN_WORDS = 300_000
+KNOWN_CHUNKS = 500_000
 SPACE = regex.compile(r"\s+")
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
@@ -59,8 +61,8 @@ class WordBpe:
         self.split = regex.compile(pattern).findall
         names = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.specials = regex.compile(f"({names})") if names else None
-        self.words = Memo(self.merged)
-        self.chunks = Memo(self.packed)
+        self.words = Memo(self.merged, KNOWN_WORDS)
+        self.chunks = Memo(self.packed, KNOWN_CHUNKS)
 
     def merged(self, word: str) -> list[int]:
         """The ids of one word."""

@@ -35,14 +35,14 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 class Memo(dict):
-    """Remembers results of `make` for up to MEMO_ENTRIES keys, then starts afresh."""
+    """Remembers results of `make` for up to `entries` keys, then starts afresh."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, entries: int = MEMO_ENTRIES):
         super().__init__()
-        self.make = make
+        self.make, self.entries = make, entries
 
     def __missing__(self, key: str):
-        if len(self) >= MEMO_ENTRIES:
+        if len(self) >= self.entries:
             self.clear()
         value = self[key] = self.make(key)
         return value
