@@ -6,7 +6,7 @@ Reads vocabularies in the JSON format of the `tokenizers` library whose words en
 Each word is merged with a segment tree over the ranks of its adjacent pairs. The tree's root
 is the lowest rank, leftmost among equals; a merge changes three leaves, and with them one path
 each to the root. So a word of n symbols takes O(n log n) steps, also when it has 100,000
-letters. Words recur, so each worker process remembers the ids of those it met.
+letters. Words recur, so each task remembers the ids of those it met.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from airlytics.llm.texts import Memo, chunks, table
 
 VOCABULARY = "word_bpe_49k.json"
 NO_PAIR = 1 << 62
-KNOWN_WORDS = 300_000
-KNOWN_CHUNKS = 500_000
+KNOWN_WORDS = 250_000
+KNOWN_CHUNKS = 400_000
 SPACE = regex.compile(r"\s+")
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
@@ -61,7 +61,7 @@ class WordBpe:
         self.split = regex.compile(pattern).findall
         names = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.specials = regex.compile(f"({names})") if names else None
-        self.words = Memo(self.merged, KNOWN_WORDS)
+        self.words = Memo(lambda word: np.array(self.merged(word), "<u4").tobytes(), KNOWN_WORDS)
         self.chunks = Memo(self.packed, KNOWN_CHUNKS)
 
     def merged(self, word: str) -> list[int]:
@@ -117,8 +117,12 @@ class WordBpe:
         """The packed ids of a run of letters and signs without white space."""
         # Letter by letter, a capital sigma becomes a plain small one at a word's end too.
         plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        ids = [i for word in self.split(plain) for i in self.words[word]]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(map(self.words.__getitem__, self.split(plain)))
+
+    def forget(self) -> None:
+        """Free the memory of remembered words; an idle worker process would keep it."""
+        self.words.clear()
+        self.chunks.clear()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian 32-bit integers; none for NULL."""
@@ -167,6 +171,7 @@ def _mapped(df: DataFrame, vocabulary: str, source: str, target: str, kind: str,
             arrays = [batch[c] for c in names]
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(values, arrow).cast(
                 pa.binary() if kind == "binary" else pa.string())], [*names, target])
+        bpe.forget()
 
     return df.mapInArrow(convert, schema)
 

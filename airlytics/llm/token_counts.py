@@ -114,6 +114,7 @@ def count_tokens(df: DataFrame, pieces: Pieces, text: str = "text",
         for batch in chunks(batches, text):
             counts = pa.array(map(counter.count, batch[text].to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], counts], [*names, into])
+        counter.words.clear()
 
     return df.mapInArrow(count, schema)
 
