@@ -28,8 +28,8 @@ from airlytics.llm.texts import Memo, chunks, table
 
 VOCABULARY = "word_bpe_49k.json"
 NO_PAIR = 1 << 62
-KNOWN_WORDS = 250_000
-KNOWN_CHUNKS = 400_000
+KNOWN_WORDS = 400_000
+KNOWN_CHUNKS = 700_000
 SPACE = regex.compile(r"\s+")
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
