@@ -217,7 +217,7 @@ def scan_documents(spark: SparkSession, base: str) -> DataFrame:
 
     ordered = F.transform(F.sort_array(F.transform(both, key)), lambda s: s["span"])
     return found.select(
-        "doc_id", *[F.size(F.filter(spans, lambda s, k=kind: s.startswith(k + ":"))).cast("long")
-                    .alias(f"n_{kind}") for kind in KINDS],
+        "doc_id", *[F.regexp_count("open_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
+                    for kind in KINDS],
         F.sha2(F.col("open_spans").cast("binary"), 256).alias("base_sha256"),
         F.array_join(ordered, ",").alias("spans"))

@@ -167,4 +167,18 @@ def test_jobs_return_every_document(spark, job, columns):
     base = os.path.join(DATA_DIR, "odd")
     result = job(spark, base)
     assert len(result.columns) == columns
-    assert result.count() == spark.read.parquet(f"{base}/documents.parquet").count()
+    assert len(result.collect()) == spark.read.parquet(f"{base}/documents.parquet").count()
+
+
+def test_document_secrets_equal_the_scanner(spark):
+    base = os.path.join(DATA_DIR, "odd")
+    texts = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect()
+    want = []
+    for doc_id, text in texts:
+        opened, hidden = secret_scan.scan(text)
+        kinds = [k for k, _, _ in opened]
+        want.append((doc_id, *[kinds.count(k) for k in secret_scan.KINDS],
+                     hashlib.sha256(secret_scan.listed(opened).encode()).hexdigest(),
+                     secret_scan.listed(opened + hidden)))
+    got = [tuple(r) for r in secret_scan.scan_documents(spark, base).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and any(w[1] for w in want)
