@@ -8,6 +8,7 @@ of the machine. `airlytics.warehouse.dir` overrides the location.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +59,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     a recomputation from the start of a long lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds `path`, whichever store that is, and the path in its terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def newest_state(spark: SparkSession, folder: str) -> tuple[int, dict[str, str]]:
+    """Number and content of the newest state file in `folder`; (0, {}) before the first."""
+    files, place = _hadoop(spark, folder)
+    if not files.exists(place):
+        return 0, {}
+    names = [f.getPath().getName() for f in files.listStatus(place)]
+    newest = max((n for n in names if n.endswith(".json")), default=None)
+    if newest is None:
+        return 0, {}
+    text = spark.read.text(f"{folder}/{newest}", wholetext=True).first()[0]
+    return int(newest.removesuffix(".json")), json.loads(text)
+
+
+def write_state(spark: SparkSession, folder: str, number: int, state: dict[str, str]) -> str:
+    """Write state file `number` in full under another name, then rename it into place, so that
+    readers see all of it or none."""
+    path = f"{folder}/{number:012d}.json"
+    files, place = _hadoop(spark, path)
+    _, unfinished = _hadoop(spark, f"{path}.part")
+    out = files.create(unfinished, True)
+    out.writeBytes(json.dumps(state))
+    out.close()
+    if not files.rename(unfinished, place):
+        raise OSError(f"Another writer has already written {path}")
+    return path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder; only for those that the caller wrote itself in this run."""
+    files, place = _hadoop(spark, path)
+    files.delete(place, True)

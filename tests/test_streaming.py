@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from airlytics.operators import uploads as U
 from airlytics.operators.current import current_readings
+from airlytics.operators.upsert import KeyedStore
 from airlytics.sources import tables
 from airlytics.streaming import readings as R
 from airlytics.streaming import uploads as SU
@@ -101,3 +103,31 @@ def test_upload_stream_keeps_first_delivery(spark, tmp_path):
     want = U.typed_readings(U.classify_lines(lines.unionByName(resend), stations))
     same_rows(got, want)
     assert got.filter(F.col("file_name").contains("_resend")).count() == 0
+
+
+@pytest.mark.parametrize("step", [0, 1, 2])
+def test_batch_stopped_between_writes_can_run_again(spark, tmp_path, monkeypatch, step):
+    """The second batch stops before its `step`th table switches to the new rows, then reruns."""
+    base = sf_dir("odd")
+    raw, stations = tables.air_readings(spark, base), tables.stations(spark, base)
+    early = F.col("received_at") < F.lit("2022-06-01").cast("timestamp_ntz")
+    R.IndexedStreamTables(spark, str(tmp_path)).apply(raw.filter(early), stations)
+
+    switch, done = KeyedStore._switch, []
+
+    def stopping(store, *state):
+        if len(done) == step:
+            raise InterruptedError
+        done.append(store)
+        switch(store, *state)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedStore, "_switch", stopping)
+        R.IndexedStreamTables(spark, str(tmp_path)).apply(raw.filter(~early), stations)
+    got = R.IndexedStreamTables(spark, str(tmp_path))
+    got.apply(raw.filter(~early), stations)
+
+    want = R.index_without_statistics(current_readings(raw), stations).filter("valid")
+    same_rows(R.indexed_result(got), want.select(*R.indexed_result(got).columns))
+    same_rows(got.zone_hourly.read(), R.zone_hourly(want))
+    same_rows(got.station_latest(), R.station_latest(want))
