@@ -90,12 +90,13 @@ CLEAN_COLUMNS: tuple[str, ...] = (
     "reading_id", "sensor_id", "station_id", "zone", "datetime", *S.MEASURES)
 
 
-def clean_readings(current: DataFrame, stations: DataFrame) -> DataFrame:
+def clean_readings(current: DataFrame, stations: DataFrame,
+                   columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
     """Batch cleaning of current readings (steps 1-3 above) with the station zone."""
     nulled = missing_to_null(current)
     filled = impute_mean(nulled)
     kept = filled.filter(valid_pollutants())
-    return attach_zone(kept, stations).select(*CLEAN_COLUMNS)
+    return attach_zone(kept, stations).select(*columns)
 
 
 def cleaning_counts(current: DataFrame, clean: DataFrame) -> DataFrame:

@@ -29,15 +29,19 @@ def zone_statistics(df: DataFrame, value: str, keys: list[str], names: dict[str,
     return stats.withColumn("risk_level", A.risk_level(names["avg"]))
 
 
-def zone_aqi_risk(spark: SparkSession, base: str) -> DataFrame:
+def zone_risk(indexed: DataFrame) -> DataFrame:
     """Per zone: AQI mean, max, min and sd (2 dp), row count and risk level, worst first."""
-    p = pipeline(spark, base)
     names = {"avg": "avg_aqi", "max": "max_aqi", "min": "min_aqi", "std": "std_aqi",
              "count": "num_records"}
-    stats = zone_statistics(p.indexed, "aqi", ["zone"], names)
+    stats = zone_statistics(indexed, "aqi", ["zone"], names)
     return stats.orderBy(F.desc("avg_aqi"), F.asc_nulls_last("zone"))
 
 
+def zone_aqi_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Which zones have the worst air: `zone_risk` over the indexed readings."""
+    return zone_risk(pipeline(spark, base).indexed)
+
+
 ZONE_AQI_RISK_SQL = Q.with_stages(Q.INDEXED_READINGS, """
 SELECT zone, avg_aqi, max_aqi, min_aqi, std_aqi, num_records, {risk} AS risk_level FROM (
   SELECT zone, {a} AS avg_aqi, {mx} AS max_aqi, {mn} AS min_aqi, {sd} AS std_aqi,

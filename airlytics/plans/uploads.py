@@ -33,7 +33,8 @@ def csv_upload_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     return U.file_report(classified_lines(spark, base))
 
 
-def _classified_sql() -> str:
+def classified_sql(source: str = "csv_uploads") -> str:
+    """Tables `classified` and `ranked` (rn = 1: the line kept) over the lines of `source`."""
     vals = []
     oks = []
     for i, m in enumerate(S.MEASURES, start=2):
@@ -43,7 +44,7 @@ def _classified_sql() -> str:
         oks.append(f"(lower({v}) IN ('', 'na', 'nan', 'n/a') "
                    f"OR regexp_full_match({v}, '{U.NUMBER_PATTERN}'))")
     return f"""
-lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM csv_uploads),
+lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM {source}),
 texts AS (
   SELECT l.*, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS txt, s.station_id
   FROM lines l LEFT JOIN stations s
@@ -72,11 +73,11 @@ ranked AS (
   FROM classified WHERE status = 'good')"""
 
 
-INGEST_CSV_UPLOADS_SQL = "WITH " + _classified_sql().strip() + """
+INGEST_CSV_UPLOADS_SQL = "WITH " + classified_sql().strip() + """
 SELECT station_id, datetime, pm25, pm10, no2, co, so2, o3, temp, rh, wind, rain, file_name, line_no
 FROM ranked WHERE rn = 1"""
 
-CSV_UPLOAD_QUARANTINE_REPORT_SQL = "WITH " + _classified_sql().strip() + """
+CSV_UPLOAD_QUARANTINE_REPORT_SQL = "WITH " + classified_sql().strip() + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE status = 'skipped') AS skipped_lines,
        count(*) FILTER (WHERE status = 'bad') AS bad_lines,
        count(*) FILTER (WHERE status = 'good') AS good_lines,

@@ -82,6 +82,7 @@ TABLES: dict[str, T.StructType] = {
     "stations": STATIONS,
     "sensors": SENSORS,
     "csv_uploads": CSV_UPLOADS,
+    "backfill_uploads": CSV_UPLOADS,
     "index_bands": INDEX_BANDS,
     "aqi_predictions": AQI_PREDICTIONS,
 }

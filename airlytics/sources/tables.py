@@ -38,6 +38,10 @@ def csv_uploads(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "csv_uploads")
 
 
+def backfill_uploads(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "backfill_uploads")
+
+
 def index_bands(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "index_bands")
 

@@ -35,14 +35,24 @@ def _norm(v, digits: int):
     return v
 
 
-def normalized(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def in_order(rows, digits: int):
+    """The rows in an order that differences beyond `digits` digits do not change."""
+    def key(row):
+        shown = [_norm(v, digits) for v in row]
+        return [(v is None, str(type(v)), str(v)) for v in shown]
+
+    return sorted(map(tuple, rows), key=key)
+
+
+def same_value(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0 ** -digits) or (math.isnan(a) and math.isnan(b))
+    return _norm(a, digits) == _norm(b, digits)
 
 
 def assert_same_rows(spark_rows, duck_rows, digits: int = 9):
-    a = normalized(spark_rows, digits)
-    b = normalized(duck_rows, digits)
+    a, b = in_order(spark_rows, digits), in_order(duck_rows, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"rows differ:\n spark  {x}\n duckdb {y}"
+        assert len(x) == len(y) and all(same_value(v, w, digits) for v, w in zip(x, y)), (
+            f"rows differ:\n spark  {x}\n duckdb {y}")

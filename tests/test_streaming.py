@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airlytics.operators import uploads as U
 from airlytics.operators.current import current_readings
 from airlytics.operators.upsert import KeyedStore
+from airlytics.plans import streams
 from airlytics.sources import tables
 from airlytics.streaming import readings as R
 from airlytics.streaming import uploads as SU
@@ -131,3 +132,12 @@ def test_batch_stopped_between_writes_can_run_again(spark, tmp_path, monkeypatch
     same_rows(R.indexed_result(got), want.select(*R.indexed_result(got).columns))
     same_rows(got.zone_hourly.read(), R.zone_hourly(want))
     same_rows(got.station_latest(), R.station_latest(want))
+
+
+def test_files_added_to_a_table_reach_its_stream(spark, tmp_path):
+    raw = tables.air_readings(spark, sf_dir("odd"))
+    early = F.col("received_at") < F.lit("2022-06-01").cast("timestamp_ntz")
+    for part in (early, ~early):
+        land(raw.filter(part), str(tmp_path / "air_readings.parquet"), 2)
+        got = streams.stream_readings_upsert(spark, str(tmp_path))
+    same_rows(got, current_readings(raw))
