@@ -28,21 +28,21 @@ SEED = 20_240_607
 def number_rows(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
     """Add `row_number`, 0 to n-1 over the whole table, and `row_count`, which is n.
 
-    Rows are ordered by a hash of `key`, then by all their values, so the numbers depend on
-    the table's content and not on how its files are split. Each hash bucket is numbered on
-    its own, after the rows of the buckets before it; only the bucket sizes (at most `buckets`
-    rows) pass through one task. NULL keys count as one key. Whole rows that repeat are
-    interchangeable. An empty table gives no rows.
+    Rows are ordered by a hash of all their values, then by `key` and the values themselves, so
+    the numbers depend on the table's content and not on how its files are split. Each hash
+    bucket is numbered on its own, after the rows of the buckets before it; only the bucket sizes
+    (at most `buckets` rows) pass through one task. Rows that share a key, or have none, spread
+    over all buckets. Whole rows that repeat are interchangeable. An empty table gives no rows.
     """
-    mixed = F.xxhash64(F.lit(SEED), F.col(key))
+    values = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind]
+    mixed = F.xxhash64(F.lit(SEED), *values)
     bucket = F.pmod(mixed, F.lit(buckets)).cast("int")
     sizes = df.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count("*").alias("_rows"))
     upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
     starts = sizes.select("_bucket", F.coalesce(F.sum("_rows").over(upto), F.lit(0)).alias("_start"),
                           F.sum("_rows").over(whole).alias("row_count"))
-    within = Window.partitionBy("_bucket").orderBy(
-        mixed, *[F.col(f"`{c}`") for c, kind in df.dtypes if not kind.startswith("map")])
+    within = Window.partitionBy("_bucket").orderBy(mixed, key, *values)
     numbered = (df.withColumn("_bucket", bucket)
                 .withColumn("_number", F.row_number().over(within) - 1))
     return (numbered.join(F.broadcast(starts), "_bucket")

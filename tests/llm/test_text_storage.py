@@ -50,6 +50,14 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert sharding.assign_shards(df.limit(0), "doc_id").count() == 0
 
 
+def test_rows_without_a_key_spread_over_buckets(spark):
+    df = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").alias("size"))
+    numbered = sharding.number_rows(df, "doc_id", buckets=8)
+    assert sorted(r.row_number for r in numbered.collect()) == list(range(2000))
+    # Consecutive numbers lie in one bucket each; one bucket for all would order rows by size alone.
+    assert numbered.filter("row_number = size").count() < 100
+
+
 with open(VOCABULARY, encoding="utf-8") as file:
     ENCODER = bpe.WordBpe(json.load(file))
 LIBRARY = Tokenizer.from_file(VOCABULARY)
