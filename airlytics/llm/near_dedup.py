@@ -7,10 +7,12 @@ coordinate with a probability equal to their weighted Jaccard similarity. Only t
 darts matter, so a text of n words needs n plus a fixed number of them for all coordinates
 together, not n for each coordinate.
 
-Texts that agree in a whole band of coordinates are candidates. Each is compared with the first
-and the last text of its bucket, whose shingles are then compared exactly; buckets of different
-bands hold different members, so chains of similar texts connect. No pairs within a bucket are
-formed, and copies with the same words are one text throughout.
+Texts that agree in a whole band of coordinates are candidates. Each is compared with two texts
+of its bucket, whose shingles are then compared exactly: with the one that meets most texts over
+all its buckets, and with the one that meets fewest. The first is the original from which a
+group of edited copies comes, which each copy resembles even where the copies do not resemble
+each other. No pairs within a bucket are formed, and copies with the same words are one text
+throughout.
 """
 
 from __future__ import annotations
@@ -148,9 +150,14 @@ def similar_pairs(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     nodes = sketches.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    met = banded.join(buckets.filter("low < high"), "band").select(
-        "node", F.explode(F.array("low", "high")).alias("other")).filter("node != other")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = cut_lineage(banded.join(sizes, "band"))
+    ranked = shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select(
+        "band", F.struct("meets", "node").alias("member"))
+    buckets = ranked.groupBy("band").agg(F.max("member").alias("most"), F.min("member").alias("least"))
+    met = ranked.join(buckets, "band").select(
+        F.col("member.node").alias("node"),
+        F.explode(F.array("most.node", "least.node")).alias("other")).filter("node != other")
     pairs = cut_lineage(met.select(F.least("node", "other").alias("a"),
                                    F.greatest("node", "other").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

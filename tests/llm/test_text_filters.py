@@ -90,6 +90,22 @@ def test_classes_join_copies_near_copies_and_chains(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5, 6, 7, 8, 10]
 
 
+def test_edited_copies_meet_through_their_original(spark):
+    own = random.Random(8)
+    originals = [[f"o{own.randrange(10**6)}" for _ in range(200)] for _ in range(3)]
+    texts = []
+    for original in originals:
+        texts.append(" ".join(original))
+        for copy in range(80):
+            # Three words apart from each other: 0.86 like the original, 0.74 like other copies.
+            edited = list(original)
+            for at in own.sample(range(5, 195, 6), 3):
+                edited[at] = f"edit{copy}"
+            texts.append(" ".join(edited))
+    got = near_dedup.duplicate_classes(corpus(spark, texts)).collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(i, i // 81 * 81) for i in range(len(texts))}
+
+
 def test_masks_hit_every_window_with_two_exchanged_words():
     size = decontamination.WINDOW
     for a in range(size):
