@@ -67,6 +67,11 @@ def _hadoop(spark: SparkSession, path: str):
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, place = _hadoop(spark, path)
+    return files.exists(place)
+
+
 def newest_state(spark: SparkSession, folder: str) -> tuple[int, dict[str, str]]:
     """Number and content of the newest state file in `folder`; (0, {}) before the first."""
     files, place = _hadoop(spark, folder)
