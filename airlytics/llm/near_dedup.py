@@ -7,12 +7,13 @@ coordinate with a probability equal to their weighted Jaccard similarity. Only t
 darts matter, so a text of n words needs n plus a fixed number of them for all coordinates
 together, not n for each coordinate.
 
-Texts that agree in a whole band of coordinates are candidates. Each is compared with two texts
-of its bucket, whose shingles are then compared exactly: with the one that meets most texts over
-all its buckets, and with the one that meets fewest. The first is the original from which a
+Texts that agree in a whole band of coordinates are candidates, whose shingles are compared
+exactly. Each is first compared with two texts of its bucket: with the one that meets most texts
+over all its buckets, and with the one that meets fewest. The first is the original from which a
 group of edited copies comes, which each copy resembles even where the copies do not resemble
-each other. No pairs within a bucket are formed, and copies with the same words are one text
-throughout.
+each other. So most buckets become one class without forming their pairs. Candidates that are
+still in different classes are then compared with each other, round by round, until none is left.
+Copies with the same words are one text throughout.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlytics.llm.texts import chunks, mixed, ragged, table, word_hashes
@@ -35,6 +36,10 @@ BANDS = 24
 BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
+# Texts of a bucket that are compared with all others in the second round; later ones take more.
+COMPARED_AT_ONCE = 64
+PART_ROWS = 4096
+PROFILE = 128
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,10 +124,32 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = np.array([xxhash.xxh3_64_intdigest(cells[a:b].tobytes())
                           for a, b in zip(starts, ends)], np.uint64).view(np.int64)
         keys = band_keys(signatures(cells, ends))
+        text = np.repeat(np.arange(len(ends)), ends - starts)
+        counts = np.bincount(text * PROFILE + (cells % np.uint64(PROFILE)).astype(np.int64),
+                             minlength=len(ends) * PROFILE)
+        profiles = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(nodes, mask=starts == ends),
-             ragged(keys.ravel(), np.arange(1, len(ends) + 1) * BANDS, pa.int64())],
-            ["doc_id", "node", "bands"])
+             ragged(keys.ravel(), np.arange(1, len(ends) + 1) * BANDS, pa.int64()),
+             pa.array(ends - starts), pa.array([p.tobytes() for p in profiles], pa.binary())],
+            ["doc_id", "node", "bands", "cells", "profile"])
+
+
+def _possible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose profiles allow enough common shingles.
+
+    A profile counts a text's shingles in PROFILE classes by hash. Two texts have no more common
+    shingles in a class than the smaller count, so no similar pair is left out.
+    """
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PROFILE)
+                for c in ("profile_a", "profile_b"))
+        most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+        total = a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
+        # A count of 255 stands for any larger one.
+        open_ended = ((a == 255) & (b == 255)).any(axis=1)
+        good = open_ended | (most >= SIMILARITY * (total - most) - 1e-6)
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
 
 
 def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,28 +169,78 @@ def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
 
 
-def similar_pairs(sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts of 0.8 similarity or more, enough to connect classes.
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of texts whose similarity is 0.8 or more."""
+    profiles = nodes.select("node", "profile")
+    pairs = cut_lineage(pairs.join(profiles.toDF("a", "profile_a"), "a").join(
+        profiles.toDF("b", "profile_b"), "b").mapInArrow(_possible, "a long, b long"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = docs.join(nodes.select("node", "doc_id").join(wanted, "node"), "doc_id").select("node", "text")
+    both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
+    return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(
+        _alike, "a long, b long").distinct())
+
+
+def _close(one: str, other: str) -> Column:
+    """Whether two texts' numbers of shingles are close enough for a similarity of 0.8."""
+    return F.least(one, other) >= SIMILARITY * F.greatest(one, other)
 
-    Texts are named by `node`, a hash of their shingles.
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Each text of a bucket with the one that meets most others, and the one that meets fewest."""
+    ranked = shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select(
+        "band", F.struct("meets", "node", "cells").alias("member"))
+    buckets = ranked.groupBy("band").agg(F.max("member").alias("most"), F.min("member").alias("least"))
+    met = ranked.join(buckets, "band").select(
+        "member.node", "member.cells", F.explode(F.array("most", "least")).alias("other"))
+    return met.filter((F.col("node") != F.col("other.node")) & _close("cells", "other.cells")).select(
+        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+
+
+def similar_classes(sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """`node` and `root` of each text with a link of 0.8 similarity or more to another one.
+
+    Texts are named by `node`, a hash of their shingles. Buckets whose texts are of one class are
+    done. In the others, some texts are compared with all those of other classes and then leave
+    the bucket, more of them in each round, until no two candidates of different classes are left
+    uncompared. Large buckets are split over tasks.
     """
     nodes = sketches.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+        F.first("cells").alias("cells"), F.first("profile").alias("profile"))
+    banded = nodes.select("node", "cells", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     shared = cut_lineage(banded.join(sizes, "band"))
-    ranked = shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select(
-        "band", F.struct("meets", "node").alias("member"))
-    buckets = ranked.groupBy("band").agg(F.max("member").alias("most"), F.min("member").alias("least"))
-    met = ranked.join(buckets, "band").select(
-        F.col("member.node").alias("node"),
-        F.explode(F.array("most.node", "least.node")).alias("other")).filter("node != other")
-    pairs = cut_lineage(met.select(F.least("node", "other").alias("a"),
-                                   F.greatest("node", "other").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(nodes.drop("bands").join(wanted, "node"), "doc_id").select("node", "text")
-    both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long").distinct()
+    compared = cut_lineage(_first_pairs(shared))
+    roots = connected(_similar(compared, nodes, docs))
+    left, width = shared.drop("size"), COMPARED_AT_ONCE
+    while True:
+        placed = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed_buckets = placed.groupBy("band").agg(
+            F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")
+        ).filter("low != high").select("band", "size")
+        members = cut_lineage(placed.join(mixed_buckets, "band"))
+        if members.isEmpty():
+            return roots
+        turn = F.when(F.col("size") <= width, F.col("node")).otherwise(
+            F.pmod(F.xxhash64("node"), F.lit(width)))
+        last_part = F.floor(F.col("size") / PART_ROWS)
+        chosen = cut_lineage(members.groupBy("band", "size", turn.alias("turn")).agg(
+            F.min(F.struct("node", "cells", "root")).alias("other")).drop("turn"))
+        met = members.withColumn("part", F.pmod("node", last_part + 1)).drop("size").join(
+            chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last_part))),
+            ["band", "part"]).filter(
+            (F.col("root") != F.col("other.root")) & _close("cells", "other.cells"))
+        pairs = cut_lineage(met.select(
+            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+            .distinct().join(compared, ["a", "b"], "left_anti"))
+        links = _similar(pairs, nodes, docs)
+        if not links.isEmpty():
+            roots = connected(links.union(roots))
+        compared = compared.union(pairs)
+        left = members.select("band", "node", "cells").join(
+            chosen.select("band", "other.node"), ["band", "node"], "left_anti")
+        width *= 8
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -199,8 +276,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     10**9 documents.
     """
     docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(docs.mapInArrow(_sketched, "doc_id long, node long, bands array<long>"))
-    roots = connected(similar_pairs(sketches, docs))
+    sketches = cut_lineage(docs.mapInArrow(_sketched, "doc_id long, node long, bands array<long>, cells long, profile binary"))
+    roots = similar_classes(sketches, docs)
     firsts = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = placed.groupBy("root").agg(F.min("first").alias("class_id"))

@@ -106,6 +106,24 @@ def test_edited_copies_meet_through_their_original(spark):
     assert {(r.doc_id, r.class_id) for r in got} == {(i, i // 81 * 81) for i in range(len(texts))}
 
 
+def test_pairs_within_a_family_on_one_template_are_found(spark):
+    own = random.Random(4)
+    template = [f"t{i}" for i in range(400)]
+    texts = []
+    for pair in range(60):
+        # 0.82 like its partner, 0.7 like all others.
+        places = own.sample(range(5, 395, 6), 11)
+        for mine in (places[3:7], places[7:]):
+            edited = list(template)
+            for at in places[:3]:
+                edited[at] = f"pair{pair}"
+            for at in mine:
+                edited[at] = f"own{len(texts)}"
+            texts.append(" ".join(edited))
+    got = near_dedup.duplicate_classes(corpus(spark, texts)).collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(i, i // 2 * 2) for i in range(len(texts))}
+
+
 def test_masks_hit_every_window_with_two_exchanged_words():
     size = decontamination.WINDOW
     for a in range(size):
