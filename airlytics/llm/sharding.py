@@ -116,12 +116,12 @@ def assign_shards(df: DataFrame, key: str, shards: int = SHARDS, seed: int = SEE
 def shuffle_documents(spark: SparkSession, base: str) -> DataFrame:
     """Shard and slot of every document in a global shuffle over 16 shards of equal row count.
 
-    `bytes` is the UTF-8 size of the text plus one separator; a NULL text counts as empty.
+    `size` is the UTF-8 size of the text plus one separator; a NULL text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
     documents = table(spark, base, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("bytes"),
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
     return assign_shards(documents, "doc_id").select(
-        "doc_id", "bytes", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "row_number", "row_count")

@@ -50,6 +50,11 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert sharding.assign_shards(df.limit(0), "doc_id").count() == 0
 
 
+def test_shuffled_documents_have_their_size(spark):
+    result = sharding.shuffle_documents(spark, os.path.join(DATA_DIR, "odd"))
+    assert dict(result.dtypes)["size"] == "bigint" and "bytes" not in result.columns
+
+
 def test_rows_without_a_key_spread_over_buckets(spark):
     df = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").alias("size"))
     numbered = sharding.number_rows(df, "doc_id", buckets=8)
