@@ -129,10 +129,10 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                              minlength=len(ends) * PROFILE)
         profiles = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(nodes, mask=starts == ends),
+            [batch["doc_id"], batch["text_hash"], pa.array(nodes, mask=starts == ends),
              ragged(keys.ravel(), np.arange(1, len(ends) + 1) * BANDS, pa.int64()),
              pa.array(ends - starts), pa.array([p.tobytes() for p in profiles], pa.binary())],
-            ["doc_id", "node", "bands", "cells", "profile"])
+            ["doc_id", "text_hash", "node", "bands", "cells", "profile"])
 
 
 def _possible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +169,26 @@ def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
 
 
+# Documents go by doc_id and a hash of the text, since ids may repeat or be missing.
+def _first() -> Column:
+    """The document with the smallest doc_id; one without doc_id only if there is no other."""
+    return F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first")
+
+
+def _is_document(doc_id: str, text_hash: str) -> Column:
+    return F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of texts whose similarity is 0.8 or more."""
     profiles = nodes.select("node", "profile")
     pairs = cut_lineage(pairs.join(profiles.toDF("a", "profile_a"), "a").join(
         profiles.toDF("b", "profile_b"), "b").mapInArrow(_possible, "a long, b long"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(nodes.select("node", "doc_id").join(wanted, "node"), "doc_id").select("node", "text")
+    sources = nodes.select("node", "first.doc_id", "first.text_hash").join(wanted, "node").toDF(
+        "node", "_id", "_hash")
+    texts = docs.join(sources, _is_document("_id", "_hash")).groupBy("node").agg(
+        F.first("text").alias("text"))
     both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
     return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(
         _alike, "a long, b long").distinct())
@@ -206,7 +219,7 @@ def similar_classes(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     uncompared. Large buckets are split over tasks.
     """
     nodes = sketches.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+        _first(), F.first("bands").alias("bands"),
         F.first("cells").alias("cells"), F.first("profile").alias("profile"))
     banded = nodes.select("node", "cells", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
@@ -264,6 +277,23 @@ def connected(pairs: DataFrame) -> DataFrame:
             return roots
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash and node of each document, and the `first` document of its class.
+
+    Without words, node and first are NULL.
+    """
+    docs = docs.select("doc_id", "text")
+    sketches = cut_lineage(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _sketched, "doc_id long, text_hash long, node long, bands array<long>, cells long, "
+        "profile binary"))
+    roots = similar_classes(sketches, docs)
+    firsts = sketches.filter("node is not null").groupBy("node").agg(_first())
+    placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = placed.groupBy("root").agg(F.min("first").alias("class_first"))
+    classes = placed.join(named, "root").select("node", F.col("class_first").alias("first"))
+    return sketches.select("doc_id", "text_hash", "node").join(classes, "node", "left")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """For each document (`doc_id`, `text`) the class of near-duplicates it belongs to.
 
@@ -275,23 +305,27 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     table gives an empty table. Two different texts share a text_key by chance once in some
     10**9 documents.
     """
-    docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(docs.mapInArrow(_sketched, "doc_id long, node long, bands array<long>, cells long, profile binary"))
-    roots = similar_classes(sketches, docs)
-    firsts = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = placed.groupBy("root").agg(F.min("first").alias("class_id"))
-    classes = placed.join(named, "root").select("node", "class_id")
-    return sketches.select("doc_id", "node").join(classes, "node", "left").select(
-        "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
+    return _placed(docs).select(
+        "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
         .alias("class_id"), F.col("node").alias("text_key"))
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:
-    """One document of each class of near-duplicates, that with the smallest doc_id."""
-    spare = duplicate_classes(docs).filter(~F.col("doc_id").eqNullSafe(F.col("class_id")))
-    gone = spare.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """One document of each class of near-duplicates, that with the smallest doc_id.
+
+    Of rows that repeat doc_id and text, one stays.
+    """
+    spare = F.col("node").isNotNull() & ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                                          & (F.col("text_hash") == F.col("first.text_hash")))
+    marked = cut_lineage(_placed(docs).groupBy("doc_id", "text_hash").agg(
+        F.max(spare).alias("_spare"), F.count("*").alias("_rows")).filter("_spare or _rows > 1")
+        .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
+    kept = docs.join(marked, _is_document("_id", "_hash"), "left_anti")
+    repeated = marked.filter("not _spare")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(repeated, _is_document("_id", "_hash")).dropDuplicates(["_id", "_hash"])
+    return kept.union(again.select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def group_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -124,6 +124,17 @@ def test_pairs_within_a_family_on_one_template_are_found(spark):
     assert {(r.doc_id, r.class_id) for r in got} == {(i, i // 2 * 2) for i in range(len(texts))}
 
 
+def test_one_document_of_each_class_stays_without_unique_ids(spark):
+    copied, near, alone, other = (words(100) for _ in range(4))
+    near = [*copied[:-1], "changed"]
+    texts = [(None, copied), (None, near), (None, alone), (5, other), (5, copied), (5, other),
+             (None, alone)]
+    docs = spark.createDataFrame([(i, " ".join(t), "x") for i, t in texts], DOCS)
+    kept = near_dedup.first_of_each_class(docs).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted(
+        [("5", " ".join(copied)), ("5", " ".join(other)), ("None", " ".join(alone))])
+
+
 def test_masks_hit_every_window_with_two_exchanged_words():
     size = decontamination.WINDOW
     for a in range(size):
