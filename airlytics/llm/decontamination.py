@@ -56,17 +56,18 @@ def _benchmark_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for at, hashes in seeds(words, ends):
             item = np.searchsorted(ends, at, side="right")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch["item_id"].take(pa.array(item)),
+                [pa.array(hashes.view(np.int64)), batch["item"].take(pa.array(item)),
                  pa.array((at - starts[item]).astype(np.int32)),
                  *[pa.array(p.astype(np.int64)) for p in _probes(hashes)]],
-                ["seed", "item_id", "item_at", *[f"probe_{i}" for i in range(PROBES)]])
+                ["seed", "item", "item_at", *[f"probe_{i}" for i in range(PROBES)]])
 
 
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         words = [word_hashes([t])[0].view(np.int64) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["item_id"], pa.array(words, pa.list_(pa.int64()))],
-                                         ["item_id", "item_words"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["item"], batch["item_id"], pa.array(words, pa.list_(pa.int64()))],
+            ["item", "item_id", "item_words"])
 
 
 def _bitmap(seed_table: DataFrame) -> np.ndarray:
@@ -107,15 +108,15 @@ def _regions(bitmap: Broadcast):
                 i = text[a]
                 start = ends[i - 1] if i else 0
                 low, high = max(start, place[a] - WINDOW), min(ends[i], place[b] + 2 * WINDOW)
-                rows.append((batch["doc_id"][int(i)].as_py(), low - start,
+                rows.append((batch["doc_id"][int(i)].as_py(), batch["text_hash"][int(i)].as_py(), low - start,
                              words[low:high].view(np.int64), seed[a:b + 1],
                              (place[a:b + 1] - low).astype(np.int32)))
-            doc, start, around, seeds_in, at_in = zip(*rows)
+            doc, text_hash, start, around, seeds_in, at_in = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(start, pa.int64()),
+                [pa.array(doc, pa.int64()), pa.array(text_hash, pa.int64()), pa.array(start, pa.int64()),
                  pa.array(around, pa.list_(pa.int64())), pa.array(seeds_in, pa.list_(pa.int64())),
                  pa.array(at_in, pa.list_(pa.int32()))],
-                ["doc_id", "start", "words", "seeds", "places"])
+                ["doc_id", "text_hash", "start", "words", "seeds", "places"])
     return cut
 
 
@@ -144,18 +145,39 @@ def overlaps(document: np.ndarray, item: np.ndarray, shift: int) -> list[tuple[i
 
 
 def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_equal"]
+    names = ["doc_id", "text_hash", "item_id", "item", "doc_word", "item_word", "n_words", "n_equal"]
     for batch in batches:
         rows = []
-        for i, (doc, start, item, shift) in enumerate(zip(*[
-                batch[c].to_pylist() for c in ("doc_id", "start", "item_id", "shift")])):
+        for i, (*ids, start, shift) in enumerate(zip(*[
+                batch[c].to_pylist() for c in (*names[:4], "start", "shift")])):
             words, other = (batch[c][i].values.to_numpy() for c in ("words", "item_words"))
             for at, length, same in overlaps(words, other, shift):
-                rows.append((doc, item, start + shift + at, at, length, same))
+                rows.append((*ids, start + shift + at, at, length, same))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
 
+def _identified_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`benchmark_overlaps` with `text_hash` and `item`, which tell documents and items apart even
+    if their ids repeat or are missing."""
+    named = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
+    item_seeds = named.select("item", "text").mapInArrow(
+        _benchmark_seeds, "seed long, item long, item_at int, "
+        + ", ".join(f"probe_{i} long" for i in range(PROBES)))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds))
+    regions = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _regions(bitmap), "doc_id long, text_hash long, start long, words array<long>, "
+        "seeds array<long>, places array<int>").withColumn("region", F.monotonically_increasing_id()))
+    hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
+        "region", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
+    lined_up = hits.join(item_seeds, "seed").select(
+        "region", "item", (F.col("place") - F.col("item_at")).alias("shift")).distinct()
+    items = named.mapInArrow(_words, "item long, item_id long, item_words array<long>")
+    beside = lined_up.join(regions.drop("seeds", "places"), "region").join(items, "item")
+    return beside.mapInArrow(_verified, "doc_id long, text_hash long, item_id long, item long, "
+                             "doc_word long, item_word long, n_words long, n_equal long").distinct()
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every overlap between documents (`doc_id`, `text`) and items (`item_id`, `text`).
 
@@ -165,29 +187,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     too short for a seed and are not looked for. Rows that repeat give the same overlap once. With
     an empty side the result is empty.
     """
-    item_seeds = benchmark.select("item_id", "text").mapInArrow(
-        _benchmark_seeds, "seed long, item_id long, item_at int, "
-        + ", ".join(f"probe_{i} long" for i in range(PROBES)))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds))
-    regions = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _regions(bitmap), "doc_id long, start long, words array<long>, seeds array<long>, "
-        "places array<int>").withColumn("region", F.monotonically_increasing_id()))
-    hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
-        "region", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-    lined_up = hits.join(item_seeds, "seed").select(
-        "region", "item_id", (F.col("place") - F.col("item_at")).alias("shift")).distinct()
-    items = benchmark.select("item_id", "text").mapInArrow(
-        _words, "item_id long, item_words array<long>")
-    beside = lined_up.join(regions.select("region", "doc_id", "start", "words"), "region").join(
-        items, "item_id")
-    return beside.mapInArrow(_verified, "doc_id long, item_id long, doc_word long, "
-                             "item_word long, n_words long, n_equal long").distinct()
+    return _identified_overlaps(docs, benchmark).drop("text_hash", "item")
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any overlap with the benchmark; columns stay as they are."""
-    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    found = _identified_overlaps(docs, benchmark).select(
+        F.col("doc_id").alias("_found"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found"))
+                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
 
 
 def document_overlaps(spark: SparkSession, base: str) -> DataFrame:

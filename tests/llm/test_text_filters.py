@@ -157,6 +157,18 @@ def test_overlaps_tolerate_exchanged_words(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 4]
 
 
+def test_only_contaminated_texts_go_without_unique_ids(spark):
+    item = " ".join(words(30))
+    clean = [" ".join(words(40)) for _ in range(2)]
+    docs = spark.createDataFrame([(None, item, "x"), (None, clean[0], "x"), (5, item + " end", "x"),
+                                  (5, clean[1], "x")], DOCS)
+    items = spark.createDataFrame([(None, item), (None, " ".join(words(20)))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, items).collect()
+    assert sorted((str(r.doc_id), r.item_id, r.n_words) for r in found) == [
+        ("5", None, 30), ("None", None, 30)]
+    assert {r.text for r in decontamination.uncontaminated(docs, items).collect()} == set(clean)
+
+
 def test_marginals_match_all_labelings():
     lines = quality.describe(["Ab c.\nXX!! 9\n\nlast", "one"])
     weights = np.random.default_rng(3).normal(size=quality.FEATURES)
