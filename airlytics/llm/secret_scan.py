@@ -9,8 +9,8 @@ taken up again. A find in a layer is mapped back to the span of the original tex
 from __future__ import annotations
 
 import base64
-import binascii
 import re
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
@@ -34,8 +34,15 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 BACKSLASHES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?=[ \t]*(?:\r?\n|\Z))")
+SEPARATOR = re.compile(r"[/_-]")
+STANDARD = str.maketrans("-_", "+/")
+# The share of readable characters from which decoded data counts as text that may hold more layers.
+READABLE = 1.0
 MAX_INFLATED = 64_000_000
 Span = tuple[str, int, int]
+# Start and end of an encoded part, and its decoded strings with the rest of their Piece.
+Part = tuple[int, int, list[tuple[str, int, int, int, int]]]
 
 
 class Piece(NamedTuple):
@@ -61,22 +68,34 @@ def find(text: str) -> list[Span]:
     return found
 
 
-def _readable(data: bytes) -> str | None:
-    """Text behind the bytes, inflated first if they are compressed; None for other data."""
+def _decoded(data: bytes) -> str:
+    """Text behind the bytes, inflated first if they are compressed; invalid bytes are replaced."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and not (
             data[0] * 256 + data[1]) % 31:
         try:
             inflate = zlib.decompressobj(47)
-            data = inflate.decompress(data, MAX_INFLATED)
+            plain = inflate.decompress(data, MAX_INFLATED)
+        except zlib.error:
+            plain = data
+        else:
             if inflate.unconsumed_tail:
                 raise ValueError(f"a compressed part inflates to over {MAX_INFLATED} bytes")
-        except zlib.error:
-            return None
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\r\n\t" for c in text) else None
+        data = plain
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return data.decode("utf-16", "replace")
+    # In UTF-16, one byte of each letter names its alphabet: few values, and zero for Latin.
+    for high, code in ((data[1::2], "utf-16-le"), (data[::2], "utf-16-be")):
+        if 8 * high.count(0) > len(high) and 4 * len(set(high)) <= len(high) + 4:
+            return data.decode(code, "replace")
+    return data.decode(errors="replace")
+
+
+def _clarity(text: str) -> float:
+    """The share of readable characters, among them spaces, format characters and escapes."""
+    if text.isprintable() and "\ufffd" not in text:
+        return float(text != "")
+    return sum(c != "\ufffd" and (c.isprintable() or c.isspace() or c == "\x1b"
+                                  or unicodedata.category(c) == "Cf") for c in text) / len(text)
 
 
 def _percent(part: str) -> tuple[str, int, int]:
@@ -93,36 +112,112 @@ def _backslash(part: str) -> tuple[str, int, int]:
     return whole, len(codes[0]) + 2, int(even)
 
 
-def _base64(part: str) -> tuple[str, int, int] | None:
-    plain = part.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(plain) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-    except binascii.Error:
-        return None
-    text = _readable(data)
-    return None if text is None else (text, 4, 3 * int(text.isascii() and len(text) == len(data)))
+def _replaced(pattern: re.Pattern, decode: Callable) -> Callable:
+    """Function that gives the parts of a text which match a pattern, decoded."""
+    def parts(text: str, unclear: list[Span]) -> Iterator[Part]:
+        for m in pattern.finditer(text):
+            string, step, unit = decode(m[0])
+            yield m.start(), m.end(), [(string, m.start(), m.end(), step, unit)]
+    return parts
+
+
+def _bytes(letters: str) -> bytes:
+    """The bytes behind base64 letters; a last letter that stands for no whole byte is left out."""
+    letters = letters[:-1] if len(letters) % 4 == 1 else letters
+    return base64.b64decode(letters + "=" * (-len(letters) % 4))
+
+
+def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Spans of the lines over which base64 that begins in start..end may go on: each as long as
+    the one before it, but for the first and the last."""
+    lines = [(start, end)]
+    width = end - start
+    while text[end - 1] != "=" and (m := NEXT_LINE.match(text, end)):
+        size = m.end(1) - m.start(1)
+        if size > width:
+            break
+        lines.append(m.span(1))
+        if size < width and len(lines) > 2:
+            break
+        width, end = size, m.end(1)
+    return lines
+
+
+def _by_line(string: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, int, int]]:
+    """Decoded text cut where its base64 lines end. Four letters that a line end parts stay whole."""
+    done, held, origin = 0, 0, lines[0][0]
+    for start, end in lines[:-1]:
+        if held and held + end - start < 4:
+            held += end - start
+            continue
+        if held:
+            start += 4 - held
+            yield string[done:done + 3], origin, start, 4, 0
+            done += 3
+        held = (end - start) % 4
+        origin = end - held
+        yield string[done:done + (origin - start) // 4 * 3], start, origin, 4, 3
+        done += (origin - start) // 4 * 3
+    start, end = lines[-1]
+    if held:
+        start = min(start + 4 - held, end)
+        yield string[done:done + 3], origin, start, 4, 0
+        done += 3
+    yield string[done:], start, end, 4, 3
+
+
+def _base64_parts(text: str, unclear: list[Span]) -> Iterator[Part]:
+    """Readable parts of a text in base64, which may go over several lines or follow a path."""
+    at = 0
+    while m := BASE64.search(text, at):
+        lines = _lines(text, *m.span())
+        # The last line, or all but the first, may be words that only look like base64.
+        counts = sorted({1, max(1, len(lines) - 1), len(lines)}, reverse=True)
+        letters = ["".join(text[a:b] for a, b in lines[:n]).rstrip("=").translate(STANDARD)
+                   for n in counts]
+        best = (0.0, 0, 0, b"", "")
+        for skip in (0, *(s.end() - m.start() for s in SEPARATOR.finditer(m[0]))):
+            # Whether text begins here shows in the first letters.
+            head = _bytes(letters[0][skip:skip + 24])
+            if skip and not (head[:2] == b"\x1f\x8b" or head[:1] == b"\x78"
+                             or _clarity(_decoded(head)) >= READABLE):
+                continue
+            for count, joined in zip(counts, letters):
+                if len(joined) - skip < 16:
+                    continue
+                data = _bytes(joined[skip:])
+                string = _decoded(data)
+                clarity = _clarity(string)
+                if clarity > best[0]:
+                    best = clarity, skip, count, data, string
+                if clarity == 1:
+                    break
+            if best[0] >= READABLE:
+                break
+        clarity, skip, count, data, string = best
+        if clarity < READABLE:
+            at = m.end()
+            continue
+        at = lines[count - 1][1]
+        lines = [(m.start() + skip, m.end()), *lines[1:count]]
+        plain = string.isascii() and len(string) == len(data)
+        yield lines[0][0], at, (list(_by_line(string, lines)) if plain
+                                else [(string, lines[0][0], at, 4, 0)])
 
 
-DECODERS = ((ESCAPES, _percent), (BACKSLASHES, _backslash), (BASE64, _base64))
+DECODERS = (_replaced(ESCAPES, _percent), _replaced(BACKSLASHES, _backslash), _base64_parts)
 
 
-def unwrap(text: str, pattern: re.Pattern, decode: Callable) -> tuple[str, list[Piece]] | None:
-    """The text with every part that `decode` understands replaced, and where its parts come from."""
+def unwrap(text: str, parts: Iterable[Part]) -> tuple[str, list[Piece]] | None:
+    """The text with its encoded parts replaced, and where its pieces come from."""
     out, pieces, done, at = [], [], 0, 0
-    for m in pattern.finditer(text):
-        decoded = decode(m[0])
-        if decoded is None:
-            continue
-        part, step, unit = decoded
-        for string, first, last, s, u in ((text[done:m.start()], done, m.start(), 1, 1),
-                                          (part, m.start(), m.end(), step, unit)):
+    for start, end, strings in parts:
+        for string, first, last, s, u in ((text[done:start], done, start, 1, 1), *strings):
             if string:
                 pieces.append(Piece(at, at + len(string), first, last, s, u))
                 out.append(string)
                 at += len(string)
-        done = m.end()
+        done = end
     if not done:
         return None
     if done < len(text):
@@ -153,8 +248,15 @@ def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     seen, work = {text}, [(text, [])]
     while work:
         layer, route = work.pop()
-        for pattern, decode in DECODERS:
-            unwrapped = unwrap(layer, pattern, decode)
+        for decoder in DECODERS:
+            unclear: list[Span] = []
+            unwrapped = unwrap(layer, decoder(layer, unclear))
+            for data, first, last in unclear:
+                for kind, _, _ in find(data):
+                    start, end = first, last
+                    for pieces in reversed(route):
+                        start, end = _mapped(pieces, start, end)
+                    hidden.add((kind, start, end))
             if unwrapped is None or unwrapped[0] in seen:
                 continue
             inner, way = unwrapped[0], [*route, unwrapped[1]]

@@ -140,6 +140,32 @@ def test_secrets_under_encodings_map_back(hidden):
     assert kind == "assign" and hidden.startswith(text[start:end][:8]) and end <= 6 + len(hidden)
 
 
+# Encoded texts around the made-up secret.
+LONG = f"{'some words before it ' * 3}{SECRET} and {'some words after it ' * 4}"
+
+
+@pytest.mark.parametrize("hidden", [
+    base64.encodebytes(LONG.encode()).decode(),
+    base64.encodebytes(LONG.encode()).decode().replace("\n", "\r\n  "),
+    base64.encodebytes(gzip.compress((LONG + str(list(range(200)))).encode())).decode(),
+    "https://x.io/cb/" + base64.b64encode(SECRET.encode()).decode(),
+    "https://x.io/a_b/" + base64.b64encode(gzip.compress(SECRET.encode())).decode()])
+def test_secrets_in_wrapped_base64_and_after_paths(hidden):
+    _, found = secret_scan.scan(f"see {hidden}\nthere")
+    assert [kind for kind, _, _ in found] == ["assign"]
+
+
+def test_spans_go_past_line_ends():
+    for width in (30, 41, 76):
+        code = base64.b64encode(LONG.encode()).decode()
+        text = "\n".join(code[i:i + width] for i in range(0, len(code), width))
+        (_, start, end), = secret_scan.scan(text)[1]
+        ahead = len(text[:start].replace("\n", "")) // 4 * 3
+        behind = -(-len(text[:end].replace("\n", "")) // 4) * 3
+        at = LONG.index(SECRET)
+        assert at - 3 < ahead <= at and at + len(SECRET) <= behind < at + len(SECRET) + 3
+
+
 def test_open_secrets_stand_and_cycles_end():
     key = "AKIA" + "Q" * 16  # made up
     text = f"TOKEN: '{'a1' * 8}' {key} token=short %25 100%"
