@@ -37,8 +37,8 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?=[ \t]*(?:\r?\n|\Z))")
 SEPARATOR = re.compile(r"[/_-]")
 STANDARD = str.maketrans("-_", "+/")
-# The share of readable characters from which decoded data counts as text that may hold more layers.
-READABLE = 1.0
+# Share of readable characters from which decoded data counts as text that may hold more layers.
+READABLE = 0.8
 MAX_INFLATED = 64_000_000
 Span = tuple[str, int, int]
 # Start and end of an encoded part, and its decoded strings with the rest of their Piece.
@@ -167,7 +167,11 @@ def _by_line(string: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, i
 
 
 def _base64_parts(text: str, unclear: list[Span]) -> Iterator[Part]:
-    """Readable parts of a text in base64, which may go over several lines or follow a path."""
+    """Readable parts of a text in base64, which may go over several lines or follow a path.
+
+    What decodes to other data is added to `unclear`, from each of the four letters at which
+    groups can begin.
+    """
     at = 0
     while m := BASE64.search(text, at):
         lines = _lines(text, *m.span())
@@ -197,6 +201,8 @@ def _base64_parts(text: str, unclear: list[Span]) -> Iterator[Part]:
         clarity, skip, count, data, string = best
         if clarity < READABLE:
             at = m.end()
+            unclear += [(_decoded(_bytes(letters[0][i:])).replace("\0", ""), m.start(), lines[-1][1])
+                        for i in range(4)]
             continue
         at = lines[count - 1][1]
         lines = [(m.start() + skip, m.end()), *lines[1:count]]

@@ -166,6 +166,15 @@ def test_spans_go_past_line_ends():
         assert at - 3 < ahead <= at and at + len(SECRET) <= behind < at + len(SECRET) + 3
 
 
+@pytest.mark.parametrize("data", [
+    *[f"a{c}b {SECRET}".encode() for c in "\u00a0\u200b\ufeff\u3000\u00ad\f\x1b"],
+    SECRET.encode("utf-16"), SECRET.encode("utf-16-le"), SECRET.encode("utf-16-be"),
+    b"\xff\x00\x9c " + SECRET.encode(), bytes(range(128, 256)) + SECRET.encode()])
+def test_layers_with_odd_characters_are_searched(data):
+    _, found = secret_scan.scan(f"see {base64.b64encode(data).decode()} there")
+    assert [kind for kind, _, _ in found] == ["assign"]
+
+
 def test_open_secrets_stand_and_cycles_end():
     key = "AKIA" + "Q" * 16  # made up
     text = f"TOKEN: '{'a1' * 8}' {key} token=short %25 100%"
