@@ -180,7 +180,7 @@ def _base64_parts(text: str, unclear: list[Span]) -> Iterator[Part]:
         letters = ["".join(text[a:b] for a, b in lines[:n]).rstrip("=").translate(STANDARD)
                    for n in counts]
         best = (0.0, 0, 0, b"", "")
-        for skip in (0, *(s.end() - m.start() for s in SEPARATOR.finditer(m[0]))):
+        for skip in (0, *(s.end() for s in SEPARATOR.finditer(m[0]))):
             # Whether text begins here shows in the first letters.
             head = _bytes(letters[0][skip:skip + 24])
             if skip and not (head[:2] == b"\x1f\x8b" or head[:1] == b"\x78"
