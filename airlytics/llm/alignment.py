@@ -18,7 +18,6 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,7 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 KNOWN_GROUPS = 200_000
 REMEMBERED_TOKENS = 32
 
-Ids = tuple[int, ...]
+Ids = list[int]
 
 
 class Aligner:
@@ -55,13 +54,17 @@ class Aligner:
         special = {t["content"] for t in json.loads(vocabulary)["added_tokens"]}
         ranks = {bytes(map(bytes_of.__getitem__, token)): i for token, i in vocab.items()
                  if token not in special}
-        self.a_bytes = {i: token for token, i in ranks.items()}
         self.fast = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.patient = tokenizers.Tokenizer.from_str(vocabulary)
         self.patient.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.b_bytes = {i: self._piece_bytes(i) for i in range(self.pieces.get_piece_size())}
-        self.groups = Memo(lambda group: self.expanded(*group), KNOWN_GROUPS)
+        tokens = {i: token for token, i in ranks.items()}
+        self.a_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.b_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, side)), np.int64)
+                                      for side in (self.a_bytes, self.b_bytes))
+        self.pairs = Memo(lambda link: f"{link >> 32}|{link & 0xFFFFFFFF}", KNOWN_GROUPS)
+        self.wide = Memo(lambda group: self.expanded(*group), KNOWN_GROUPS)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
@@ -69,33 +72,47 @@ class Aligner:
             return bytes.fromhex(BYTE_PIECE.fullmatch(piece)[1])
         return piece.replace("▁", " ").encode()
 
+    def forget(self) -> None:
+        """Free the memory of remembered groups; an idle worker process would keep it."""
+        self.pairs.clear()
+        self.wide.clear()
+
     def encode(self, text: str | None) -> tuple[Ids, Ids]:
-        """Ids of both tokenizers, which cover a space and the text; none if either loses bytes."""
+        """Ids of both tokenizers, which cover a space and the text; none if either loses bytes.
+
+        The byte-level one can't, as each byte has a token.
+        """
         if not text:
-            return (), ()
+            return [], []
         spaced = " " + text
         if len(text) > BLANK_RUN and LONG_BLANK.search(text):
             a = self.patient.encode(spaced, add_special_tokens=False).ids
         else:
             a = self.fast.encode_ordinary(spaced)
         b = self.pieces.encode(text, num_threads=1)
-        whole = spaced.encode()
-        if (b"".join(map(self.a_bytes.__getitem__, a)) != whole
-                or b"".join(map(self.b_bytes.__getitem__, b)) != whole):
-            return (), ()
-        return tuple(a), tuple(b)
-
-    def slices(self, a: Ids, b: Ids) -> Iterator[tuple[Ids, Ids]]:
-        """The groups of tokens between the bytes at which tokens of both end."""
-        a_ends = dict(zip(accumulate(len(self.a_bytes[i]) for i in a), count(1)))
-        b_ends = dict(zip(accumulate(len(self.b_bytes[i]) for i in b), count(1)))
-        a_start = b_start = 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            a_end, b_end = a_ends[end], b_ends[end]
-            yield a[a_start:a_end], b[b_start:b_end]
-            a_start, b_start = a_end, b_end
-
-    def expanded(self, a: Ids, b: Ids) -> tuple[str, list[int]]:
+        if b"".join(map(self.b_bytes.__getitem__, b)) != spaced.encode():
+            return [], []
+        return a, b
+
+    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where groups end in either list of tokens: after those that end at the same byte."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        # Ends are bytes of the text, so a dictionary from them to places can be a plain array.
+        a_places, b_places = np.zeros((2, a_ends[-1] + 1), np.int64)
+        a_places[a_ends] = np.arange(1, len(a) + 1)
+        b_places[b_ends] = np.arange(1, len(b) + 1)
+        common = np.flatnonzero((a_places > 0) & (b_places > 0))
+        return a_places[common], b_places[common]
+
+    def groups(self, text: str | None) -> list[tuple[Ids, Ids]]:
+        """The groups of tokens of a text."""
+        a, b = self.encode(text)
+        if not a:
+            return []
+        a_cuts, b_cuts = (c.tolist() for c in self.cuts(np.array(a), np.array(b)))
+        return [(a[i:j], b[k:m]) for i, j, k, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)]
+
+    def expanded(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
         """A group as text, and its links, each a number that holds both ids."""
         i = k = 0
         a_end, b_end = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
@@ -112,13 +129,24 @@ class Aligner:
 
     def align(self, a: Ids, b: Ids) -> tuple[list[str], np.ndarray]:
         """All groups as text, and the links of all groups."""
-        texts, links = [], []
-        for group in self.slices(a, b):
-            short = len(group[0]) + len(group[1]) <= REMEMBERED_TOKENS
-            text, linked = self.groups[group] if short else self.expanded(*group)
-            texts.append(text)
-            links += linked
-        return texts, np.array(links, np.int64)
+        if not a:
+            return [], np.empty(0, np.int64)
+        a_ids, b_ids = np.array(a), np.array(b)
+        a_cuts, b_cuts = self.cuts(a_ids, b_ids)
+        # Most groups are one token of each, which is their only link.
+        links = a_ids[a_cuts - 1] << 32 | b_ids[b_cuts - 1]
+        a_starts, b_starts = (np.concatenate([[0], c[:-1]]) for c in (a_cuts, b_cuts))
+        single = (a_cuts - a_starts == 1) & (b_cuts - b_starts == 1)
+        shown = list(map(self.pairs.__getitem__, links.tolist()))
+        wide = np.flatnonzero(~single)
+        more = []
+        for at, i, j, k, m in zip(*(x[wide].tolist() for x in (
+                np.arange(len(links)), a_starts, a_cuts, b_starts, b_cuts))):
+            group = tuple(a[i:j]), tuple(b[k:m])
+            short = j - i + m - k <= REMEMBERED_TOKENS
+            shown[at], linked = self.wide[group] if short else self.expanded(*group)
+            more += linked
+        return shown, np.concatenate([links[single], np.array(more, np.int64)])
 
 
 _loaded: dict[tuple[str, bytes], Aligner] = {}
@@ -155,7 +183,7 @@ def aligned_tokens(docs: DataFrame, vocabulary: str | None = None,
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _worker_aligner(files)
         for batch in chunks(batches):
-            groups = [[{"a": a, "b": b} for a, b in aligner.slices(*aligner.encode(text))]
+            groups = [[{"a": a, "b": b} for a, b in aligner.groups(text)]
                       for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(groups, kind)],
                                              ["doc_id", "groups"])
@@ -233,7 +261,7 @@ def alignment_figures(docs: DataFrame, vocabulary: str | None = None,
         aligner = _worker_aligner(files)
         for batch in chunks(batches):
             yield _aligned_chunk(aligner, batch)
-        aligner.groups.clear()
+        aligner.forget()
 
     aligned = docs.select("doc_id", "text").mapInArrow(align, CHUNK).withColumn(
         "chunk", F.monotonically_increasing_id())
