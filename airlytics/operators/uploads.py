@@ -30,7 +30,7 @@ FIELD_COUNT = 11
 # Field texts that mean "no value" (compared in lower case).
 MISSING_TEXTS = ("", "na", "nan", "n/a")
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 STATION_PATTERN = r"(ST[0-9]{4})"
 
 # Reasons recorded for quarantined lines.
@@ -65,7 +65,7 @@ def classify_lines(uploads: DataFrame, stations: DataFrame) -> DataFrame:
     joined = withcode.join(codes, "_code", "left")
 
     fields = F.split(F.col("_text"), ",", -1)
-    trimmed = [F.trim(F.get(fields, i)) for i in range(FIELD_COUNT)]
+    trimmed = [F.regexp_replace(F.get(fields, i), r"^\s+|\s+$", "") for i in range(FIELD_COUNT)]
     ts = _strict_time(trimmed[0])
     values, ok_values = {}, None
     for i, field in enumerate(S.UPLOAD_CSV.fields[1:], start=1):

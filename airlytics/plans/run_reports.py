@@ -117,9 +117,15 @@ def residual_histogram(spark: SparkSession, base: str, bins: int = HISTOGRAM_BIN
     bounds = scored.groupBy("run_id").agg(F.min("err").alias("lo"), F.max("err").alias("hi"))
     bounds = bounds.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     # One row per run: broadcasting the bounds back to the scored rows is bounded.
+    near = F.floor((F.col("err") - F.col("lo")) / F.col("width"))
+
+    def edge(number: Column) -> Column:
+        return F.col("lo") + number.cast("double") * F.col("width")
+
+    # The division may be off by one at an edge, so the bin follows from the edges reported.
+    exact = near + F.when(F.col("err") < edge(near), 0).when(F.col("err") >= edge(near + 1), 2).otherwise(1)
     b = (F.when(F.col("width") == 0, F.lit(1))
-         .otherwise(F.least(F.floor((F.col("err") - F.col("lo")) / F.col("width")) + 1,
-                            F.lit(bins))).cast("int"))
+         .otherwise(F.least(exact, F.lit(bins))).cast("int"))
     counts = (scored.join(F.broadcast(bounds), "run_id").withColumn("bin", b)
               .groupBy("run_id", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
@@ -139,7 +145,8 @@ bounds AS (SELECT run_id, min(err) AS lo, max(err) AS hi, (max(err) - min(err))
            FROM errs GROUP BY run_id),
 binned AS (
   SELECT e.run_id, CASE WHEN b.width = 0 THEN 1
-                        ELSE least(floor((e.err - b.lo) / b.width) + 1, 50) END AS bin
+                        ELSE (SELECT max(n) FROM range(1, 51) t(n)
+                              WHERE b.lo + (n - 1) * b.width <= e.err) END AS bin
   FROM errs e JOIN bounds b USING (run_id)),
 counts AS (SELECT run_id, bin, count(*) AS n FROM binned GROUP BY run_id, bin),
 grid AS (SELECT b.*, CAST(g.bin AS INTEGER) AS bin FROM bounds b, range(1, 51) g(bin))""", """

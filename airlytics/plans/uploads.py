@@ -33,12 +33,16 @@ def csv_upload_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     return U.file_report(classified_lines(spark, base))
 
 
+# White space that is trimmed from a field, in SQL.
+BLANKS = "concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))"
+
+
 def classified_sql(source: str = "csv_uploads") -> str:
     """Tables `classified` and `ranked` (rn = 1: the line kept) over the lines of `source`."""
     vals = []
     oks = []
     for i, m in enumerate(S.MEASURES, start=2):
-        v = f"trim(flds[{i}])"
+        v = f"trim(flds[{i}], {BLANKS})"
         vals.append(f"CASE WHEN regexp_full_match({v}, '{U.NUMBER_PATTERN}') "
                     f"THEN CAST({v} AS DOUBLE) END AS {m}")
         oks.append(f"(lower({v}) IN ('', 'na', 'nan', 'n/a') "
@@ -53,8 +57,8 @@ parsed AS (
   SELECT *, string_split(txt, ',') AS flds FROM texts),
 typed AS (
   SELECT file_name, line_no, line, landed_at, station_id, txt, flds,
-         CASE WHEN regexp_full_match(trim(flds[1]), '{U.TIME_PATTERN}')
-              THEN try_strptime(trim(flds[1]), '%Y-%m-%d %H:%M:%S') END AS datetime,
+         CASE WHEN regexp_full_match(trim(flds[1], {BLANKS}), '{U.TIME_PATTERN}')
+              THEN try_strptime(trim(flds[1], {BLANKS}), '%Y-%m-%d %H:%M:%S') END AS datetime,
          {', '.join(vals)}, {' AND '.join(oks)} AS values_ok
   FROM parsed),
 classified AS (

@@ -45,6 +45,13 @@ def test_line_rules(spark):
     assert got[1].temp == -1.0 and got[1].pm25 == 12.5
 
 
+def test_second_sixty_is_no_time_and_tabs_are_trimmed(spark):
+    got = classify(spark, ["2024-01-01 10:00:60,1,2,3,4,5,6,7,8,9,10",
+                           "2024-01-01 10:00:59,\t1 ,2,3,4,5,6,7,8,9,10"])
+    assert [(r.status, r.reason) for r in got] == [("bad", U.REASON_TIME), ("good", None)]
+    assert got[1].pm25 == 1.0
+
+
 def test_unknown_station_makes_every_line_bad(spark):
     got = classify(spark, ["datetime,pm25,pm10,no2,co,so2,o3,temp,rh,wind,rain", GOOD, ""],
                    station_code="ST9999")
