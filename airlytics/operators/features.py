@@ -27,6 +27,9 @@ LAG_SOURCES: dict[str, str] = {
     "pm25_rolling_avg": "pm25",
 }
 
+# How many earlier rows of its series a reading's features depend on.
+ROWS_BACK = 3
+
 # The numeric model features in model order.
 NUMERIC_FEATURES: tuple[str, ...] = (
     *S.MEASURES, "hour", "day_of_week", "month", "hour_sin", "hour_cos",
@@ -67,13 +70,17 @@ def lag_features(df: DataFrame, rolling_frame: tuple[int, int]) -> DataFrame:
     })
 
 
-def feature_table(indexed: DataFrame) -> DataFrame:
-    """The batch model input: rolling mean over the three previous rows (current excluded),
-    pi as 3.14159, and lag gaps filled with whole-table means of their source columns."""
+def time_features(indexed: DataFrame) -> DataFrame:
+    """All input columns plus the batch model's features: rolling mean over the three previous
+    rows (current excluded) and pi as 3.14159; lags that reach before a series are NULL."""
     with_cal = indexed.withColumns(calendar_columns("datetime"))
     with_cyc = with_cal.withColumns(cyclical_hour("hour", BATCH_PI))
-    with_lags = interactions(lag_features(with_cyc, (-3, -1)))
-    filled = fill_with_means(with_lags, indexed, LAG_COLUMNS, LAG_SOURCES)
+    return interactions(lag_features(with_cyc, (-ROWS_BACK, -1)))
+
+
+def feature_table(indexed: DataFrame) -> DataFrame:
+    """The batch model input, with lag gaps filled with whole-table means of their source columns."""
+    filled = fill_with_means(time_features(indexed), indexed, LAG_COLUMNS, LAG_SOURCES)
     return filled.select(*FEATURE_TABLE_COLUMNS)
 
 

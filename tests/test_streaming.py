@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlytics.operators import uploads as U
 from airlytics.operators.current import current_readings
 from airlytics.operators.upsert import KeyedStore
-from airlytics.plans import streams
+from airlytics.plans import readings_jobs, streams
 from airlytics.sources import tables
 from airlytics.streaming import readings as R
 from airlytics.streaming import uploads as SU
@@ -141,3 +141,14 @@ def test_files_added_to_a_table_reach_its_stream(spark, tmp_path):
         land(raw.filter(part), str(tmp_path / "air_readings.parquet"), 2)
         got = streams.stream_readings_upsert(spark, str(tmp_path))
     same_rows(got, current_readings(raw))
+
+
+def test_an_empty_table_gives_empty_results(spark, tmp_path):
+    base = str(tmp_path)
+    tables.air_readings(spark, sf_dir("odd")).limit(0).write.parquet(f"{base}/air_readings.parquet")
+    tables.stations(spark, sf_dir("odd")).write.parquet(f"{base}/stations.parquet")
+    for job in (readings_jobs.merge_readings_upsert, streams.stream_readings_upsert,
+                streams.stream_indexed_readings, streams.stream_zone_hourly_aqi,
+                streams.stream_station_latest_aqi):
+        result = job(spark, base)
+        assert result.count() == 0 and len(result.columns) > 5
