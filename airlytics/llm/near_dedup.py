@@ -8,12 +8,12 @@ darts matter, so a text of n words needs n plus a fixed number of them for all c
 together, not n for each coordinate.
 
 Texts that agree in a whole band of coordinates are candidates, whose shingles are compared
-exactly. Each is first compared with two texts of its bucket: with the one that meets most texts
-over all its buckets, and with the one that meets fewest. The first is the original from which a
-group of edited copies comes, which each copy resembles even where the copies do not resemble
-each other. So most buckets become one class without forming their pairs. Candidates that are
-still in different classes are then compared with each other, round by round, until none is left.
-Copies with the same words are one text throughout.
+exactly, all texts of a band's bucket in one task's memory. Links are followed as they are found:
+what is reached already isn't compared again, and a bucket returns one row for each of its texts
+at most, however many pairs are similar. A few bands come first and unite most copies; of the
+others, only buckets with texts of different classes are left to compare. Large buckets are cut
+into blocks, and every two blocks are one task's work. Copies with the same words are one text
+throughout.
 """
 
 from __future__ import annotations
@@ -36,10 +36,8 @@ BANDS = 24
 BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
-# Texts of a bucket that are compared with all others in the second round; later ones take more.
-COMPARED_AT_ONCE = 64
-PART_ROWS = 4096
-PROFILE = 128
+FIRST_BANDS = 3
+BLOCK_SHINGLES = 1_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,49 +122,75 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = np.array([xxhash.xxh3_64_intdigest(cells[a:b].tobytes())
                           for a, b in zip(starts, ends)], np.uint64).view(np.int64)
         keys = band_keys(signatures(cells, ends))
-        text = np.repeat(np.arange(len(ends)), ends - starts)
-        counts = np.bincount(text * PROFILE + (cells % np.uint64(PROFILE)).astype(np.int64),
-                             minlength=len(ends) * PROFILE)
-        profiles = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE)
+        # Half of each hash is enough to count common shingles within two texts.
+        halves = (cells & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_hash"], pa.array(nodes, mask=starts == ends),
              ragged(keys.ravel(), np.arange(1, len(ends) + 1) * BANDS, pa.int64()),
-             pa.array(ends - starts), pa.array([p.tobytes() for p in profiles], pa.binary())],
-            ["doc_id", "text_hash", "node", "bands", "cells", "profile"])
+             pa.array(ends - starts), pa.array([halves[a:b].tobytes() for a, b in zip(starts, ends)])],
+            ["doc_id", "text_hash", "node", "bands", "size", "cells"])
 
 
-def _possible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose profiles allow enough common shingles.
+def similar_texts(roots: np.ndarray, texts: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Places of texts that are similar enough, so many that all that are in reach get connected.
 
-    A profile counts a text's shingles in PROFILE classes by hash. Two texts have no more common
-    shingles in a class than the smaller count, so no similar pair is left out.
+    `roots` names the class that each text is known to belong to; `texts` are their cells.
     """
+    sizes = np.array(list(map(len, texts)))
+    shingles, codes = np.unique(np.concatenate(texts), return_inverse=True)
+    own = np.split(codes, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(shingles), bool)
+    left = np.arange(len(texts))
+    links = []
+
+    def without(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts left and those taken out, and the codes of the former with their starts."""
+        gone = np.isin(roots[left], classes)
+        rest = left[~gone]
+        return (rest, left[gone], np.concatenate([codes[:0], *[own[i] for i in rest]]),
+                np.concatenate([[0], np.cumsum(sizes[rest])[:-1]]).astype(np.int64))
+
+    while len(left):
+        left, taken, rest_codes, starts = without(roots[left[:1]])
+        waiting = taken.tolist()
+        while waiting and len(left):
+            text = waiting.pop()
+            marked[own[text]] = True
+            common = np.add.reduceat(marked[rest_codes], starts, dtype=np.int64)
+            marked[own[text]] = False
+            near = left[common >= SIMILARITY * (sizes[left] + sizes[text] - common)]
+            if len(near):
+                links += [(text, other) for other in near.tolist()]
+                left, taken, rest_codes, starts = without(roots[near])
+                waiting += taken.tolist()
+    return links
+
+
+def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each bucket of the rows, which come sorted by bucket."""
+    def links(bucket: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(bucket)
+        roots, nodes = rows["root"].to_numpy(), rows["node"].to_numpy()
+        found = np.empty((0, 2), np.int64)
+        if (roots != roots[0]).any():
+            texts = [np.frombuffer(c, np.uint32) for c in rows["cells"].to_pylist()]
+            found = np.array(similar_texts(roots, texts), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(nodes[found[:, i]]) for i in (0, 1)], ["a", "b"])
+
+    bucket, held = None, []
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PROFILE)
-                for c in ("profile_a", "profile_b"))
-        most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
-        total = a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
-        # A count of 255 stands for any larger one.
-        open_ended = ((a == 255) & (b == 255)).any(axis=1)
-        good = open_ended | (most >= SIMILARITY * (total - most) - 1e-6)
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
-
-
-def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows with two texts, the pairs whose shingles are similar enough."""
-    known: tuple[int | None, np.ndarray] = (None, np.empty(0, np.uint64))
-    for batch in chunks(batches, "text_b"):
-        b_cells, ends = shingle_cells(batch["text_b"].to_pylist())
-        good, start = [], 0
-        for i, (a, end) in enumerate(zip(batch["a"].to_pylist(), ends)):
-            if a != known[0]:
-                known = a, np.sort(shingle_cells([batch["text_a"][i].as_py()])[0])
-            own, other = known[1], np.sort(b_cells[start:end])
-            at = np.searchsorted(own, other)
-            common = (own[np.minimum(at, len(own) - 1)] == other).sum()
-            good.append(common >= SIMILARITY * (len(own) + len(other) - common))
-            start = end
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
+        keys = batch["bucket"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if keys[start] != bucket and held:
+                yield links(held)
+                held = []
+            bucket = keys[start]
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield links(held)
 
 
 # Documents go by doc_id and a hash of the text, since ids may repeat or be missing.
@@ -179,81 +203,41 @@ def _is_document(doc_id: str, text_hash: str) -> Column:
     return F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of texts whose similarity is 0.8 or more."""
-    profiles = nodes.select("node", "profile")
-    pairs = cut_lineage(pairs.join(profiles.toDF("a", "profile_a"), "a").join(
-        profiles.toDF("b", "profile_b"), "b").mapInArrow(_possible, "a long, b long"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sources = nodes.select("node", "first.doc_id", "first.text_hash").join(wanted, "node").toDF(
-        "node", "_id", "_hash")
-    texts = docs.join(sources, _is_document("_id", "_hash")).groupBy("node").agg(
-        F.first("text").alias("text"))
-    both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
-    return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(
-        _alike, "a long, b long").distinct())
+def _block_pairs(total: Column) -> Column:
+    """The pairs of blocks that a text belongs to, in a bucket with `total` shingles."""
+    blocks = F.ceil(total / BLOCK_SHINGLES)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != own)
+    return F.when(blocks == 1, F.array(F.struct(own.alias("low"), own.alias("high")))).otherwise(
+        F.transform(others, lambda other: F.struct(
+            F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))))
 
 
-def _close(one: str, other: str) -> Column:
-    """Whether two texts' numbers of shingles are close enough for a similarity of 0.8."""
-    return F.least(one, other) >= SIMILARITY * F.greatest(one, other)
-
-
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Each text of a bucket with the one that meets most others, and the one that meets fewest."""
-    ranked = shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select(
-        "band", F.struct("meets", "node", "cells").alias("member"))
-    buckets = ranked.groupBy("band").agg(F.max("member").alias("most"), F.min("member").alias("least"))
-    met = ranked.join(buckets, "band").select(
-        "member.node", "member.cells", F.explode(F.array("most", "least")).alias("other"))
-    return met.filter((F.col("node") != F.col("other.node")) & _close("cells", "other.cells")).select(
-        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
-
-
-def similar_classes(sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_classes(sketches: DataFrame) -> DataFrame:
     """`node` and `root` of each text with a link of 0.8 similarity or more to another one.
 
-    Texts are named by `node`, a hash of their shingles. Buckets whose texts are of one class are
-    done. In the others, some texts are compared with all those of other classes and then leave
-    the bucket, more of them in each round, until no two candidates of different classes are left
-    uncompared. Large buckets are split over tasks.
+    Texts are named by `node`, a hash of their shingles. Any two texts that share a bucket are
+    compared, unless they are known to be of one class.
     """
-    nodes = sketches.filter("node is not null").groupBy("node").agg(
-        _first(), F.first("bands").alias("bands"),
-        F.first("cells").alias("cells"), F.first("profile").alias("profile"))
-    banded = nodes.select("node", "cells", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = cut_lineage(banded.join(sizes, "band"))
-    compared = cut_lineage(_first_pairs(shared))
-    roots = connected(_similar(compared, nodes, docs))
-    left, width = shared.drop("size"), COMPARED_AT_ONCE
-    while True:
-        placed = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = cut_lineage(sketches.filter("node is not null").groupBy("node").agg(
+        F.first("bands").alias("bands"), F.first("size").alias("size")))
+    roots = nodes.select("node", F.col("node").alias("root")).limit(0)
+    for first, count in ((1, FIRST_BANDS), (FIRST_BANDS + 1, BANDS - FIRST_BANDS)):
+        placed = nodes.join(roots, "node", "left").select(
+            "node", F.coalesce("root", "node").alias("root"), "size",
+            F.explode(F.slice("bands", first, count)).alias("band"))
         mixed_buckets = placed.groupBy("band").agg(
-            F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")
-        ).filter("low != high").select("band", "size")
-        members = cut_lineage(placed.join(mixed_buckets, "band"))
-        if members.isEmpty():
-            return roots
-        turn = F.when(F.col("size") <= width, F.col("node")).otherwise(
-            F.pmod(F.xxhash64("node"), F.lit(width)))
-        last_part = F.floor(F.col("size") / PART_ROWS)
-        chosen = cut_lineage(members.groupBy("band", "size", turn.alias("turn")).agg(
-            F.min(F.struct("node", "cells", "root")).alias("other")).drop("turn"))
-        met = members.withColumn("part", F.pmod("node", last_part + 1)).drop("size").join(
-            chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last_part))),
-            ["band", "part"]).filter(
-            (F.col("root") != F.col("other.root")) & _close("cells", "other.cells"))
-        pairs = cut_lineage(met.select(
-            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-            .distinct().join(compared, ["a", "b"], "left_anti"))
-        links = _similar(pairs, nodes, docs)
-        if not links.isEmpty():
-            roots = connected(links.union(roots))
-        compared = compared.union(pairs)
-        left = members.select("band", "node", "cells").join(
-            chosen.select("band", "other.node"), ["band", "node"], "left_anti")
-        width *= 8
+            F.sum("size").alias("total"), F.min("root").alias("low"), F.max("root").alias("high")
+        ).filter("low != high").select("band", "total")
+        members = cut_lineage(placed.join(mixed_buckets, "band").select(
+            "node", "root", "band", F.explode(_block_pairs(F.col("total"))).alias("blocks")).select(
+            "node", "root", F.xxhash64("band", "blocks.low", "blocks.high").alias("bucket")))
+        texts = sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy(
+            "node").agg(F.first("cells").alias("cells"))
+        links = cut_lineage(members.join(texts, "node").repartition("bucket").sortWithinPartitions(
+            "bucket").mapInArrow(_compared, "a long, b long").distinct())
+        roots = connected(links.union(roots))
+    return roots
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -284,9 +268,9 @@ def _placed(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketches = cut_lineage(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _sketched, "doc_id long, text_hash long, node long, bands array<long>, cells long, "
-        "profile binary"))
-    roots = similar_classes(sketches, docs)
+        _sketched, "doc_id long, text_hash long, node long, bands array<long>, size long, "
+        "cells binary"))
+    roots = similar_classes(sketches)
     firsts = sketches.filter("node is not null").groupBy("node").agg(_first())
     placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = placed.groupBy("root").agg(F.min("first").alias("class_first"))

@@ -124,6 +124,40 @@ def test_pairs_within_a_family_on_one_template_are_found(spark):
     assert {(r.doc_id, r.class_id) for r in got} == {(i, i // 2 * 2) for i in range(len(texts))}
 
 
+def test_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2_000)
+    own = random.Random(11)
+    texts = []
+    for family in range(6):
+        # Members differ from an earlier one in 0 to 12 of 100 words, so links form long chains.
+        members = [[f"f{family}w{i}" for i in range(100)]]
+        while len(members) < 50:
+            edited = list(own.choice(members))
+            for at in own.sample(range(100), own.choice([0, 1, 1, 2, 2, 3, 12])):
+                edited[at] = f"x{own.randrange(10**6)}"
+            members.append(edited)
+        texts += members
+    shingles = [{tuple(t[i:i + 5]) for i in range(96)} for t in texts]
+    firsts = list(range(len(texts)))
+
+    def first(i):
+        while firsts[i] != i:
+            i = firsts[i]
+        return i
+
+    close = 0
+    for b in range(len(texts)):
+        for a in range(b):
+            common = len(shingles[a] & shingles[b])
+            if common >= 0.8 * (192 - common):
+                low, high = sorted((first(a), first(b)))
+                firsts[high] = low
+                close += 1
+    docs = corpus(spark, [" ".join(t) for t in texts])
+    got = {r.doc_id: r.class_id for r in near_dedup.duplicate_classes(docs).collect()}
+    assert close > 300 and got == {i: first(i) for i in range(len(texts))}
+
+
 def test_one_document_of_each_class_stays_without_unique_ids(spark):
     copied, near, alone, other = (words(100) for _ in range(4))
     near = [*copied[:-1], "changed"]
