@@ -219,21 +219,25 @@ def similar_classes(sketches: DataFrame) -> DataFrame:
     Texts are named by `node`, a hash of their shingles. Any two texts that share a bucket are
     compared, unless they are known to be of one class.
     """
-    nodes = cut_lineage(sketches.filter("node is not null").groupBy("node").agg(
-        F.first("bands").alias("bands"), F.first("size").alias("size")))
-    roots = nodes.select("node", F.col("node").alias("root")).limit(0)
-    for first, count in ((1, FIRST_BANDS), (FIRST_BANDS + 1, BANDS - FIRST_BANDS)):
-        placed = nodes.join(roots, "node", "left").select(
-            "node", F.coalesce("root", "node").alias("root"), "size",
-            F.explode(F.slice("bands", first, count)).alias("band"))
+    nodes = sketches.filter("node is not null").groupBy("node").agg(
+        F.first("bands").alias("bands"), F.first("size").alias("size"))
+    banded = nodes.select("node", "size", F.posexplode("bands").alias("place", "band"))
+    crowded = banded.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # Most texts are alone in all their buckets and go no further.
+    shared = cut_lineage(banded.join(crowded, "band", "left_semi"))
+    texts = cut_lineage(sketches.select("node", "cells").join(
+        shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("cells").alias("cells")))
+    roots = shared.select("node", F.col("node").alias("root")).limit(0)
+    for bands in (F.col("place") < FIRST_BANDS, F.col("place") >= FIRST_BANDS):
+        placed = shared.filter(bands).join(roots, "node", "left").withColumn(
+            "root", F.coalesce("root", "node"))
         mixed_buckets = placed.groupBy("band").agg(
             F.sum("size").alias("total"), F.min("root").alias("low"), F.max("root").alias("high")
         ).filter("low != high").select("band", "total")
-        members = cut_lineage(placed.join(mixed_buckets, "band").select(
+        members = placed.join(mixed_buckets, "band").select(
             "node", "root", "band", F.explode(_block_pairs(F.col("total"))).alias("blocks")).select(
-            "node", "root", F.xxhash64("band", "blocks.low", "blocks.high").alias("bucket")))
-        texts = sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy(
-            "node").agg(F.first("cells").alias("cells"))
+            "node", "root", F.xxhash64("band", "blocks.low", "blocks.high").alias("bucket"))
         links = cut_lineage(members.join(texts, "node").repartition("bucket").sortWithinPartitions(
             "bucket").mapInArrow(_compared, "a long, b long").distinct())
         roots = connected(links.union(roots))
