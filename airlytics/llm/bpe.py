@@ -14,12 +14,12 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,11 @@ class WordBpe:
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern).findall
+        library = tokenizers.Tokenizer.from_str(json.dumps(spec))
+        self.normalize = library.normalizer.normalize_str
+        # Byte-level letters stand for the bytes of the library's pieces.
+        self.pieces = library.pre_tokenizer.pre_tokenize_str
+        self.byte_of = {letter: byte for byte, letter in enumerate(letters)}
         names = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.specials = regex.compile(f"({names})") if names else None
         self.words = Memo(lambda word: np.array(self.merged(word), "<u4").tobytes(), KNOWN_WORDS)
@@ -115,9 +120,12 @@ class WordBpe:
 
     def packed(self, chunk: str) -> bytes:
         """The packed ids of a run of letters and signs without white space."""
-        # Letter by letter, a capital sigma becomes a plain small one at a word's end too.
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return b"".join(map(self.words.__getitem__, self.split(plain)))
+        if chunk.isascii():
+            return b"".join(map(self.words.__getitem__, self.split(chunk.lower())))
+        # Python's Unicode tables may be newer than the library's, which decide here.
+        pieces = [bytes(map(self.byte_of.__getitem__, piece)).decode()
+                  for piece, _ in self.pieces(self.normalize(chunk))]
+        return b"".join(map(self.words.__getitem__, pieces))
 
     def forget(self) -> None:
         """Free the memory of remembered words; an idle worker process would keep it."""
