@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ NO_PAIR = 1 << 62
 KNOWN_WORDS = 400_000
 KNOWN_CHUNKS = 700_000
 SPACE = regex.compile(r"\s+")
+# Letters below this one are the same in all versions of Unicode's tables.
+LATIN_END = "\u0250"
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
 
@@ -120,8 +123,9 @@ class WordBpe:
 
     def packed(self, chunk: str) -> bytes:
         """The packed ids of a run of letters and signs without white space."""
-        if chunk.isascii():
-            return b"".join(map(self.words.__getitem__, self.split(chunk.lower())))
+        if chunk and max(chunk) < LATIN_END:
+            plain = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).lower()
+            return b"".join(map(self.words.__getitem__, self.split(plain)))
         # Python's Unicode tables may be newer than the library's, which decide here.
         pieces = [bytes(map(self.byte_of.__getitem__, piece)).decode()
                   for piece, _ in self.pieces(self.normalize(chunk))]
