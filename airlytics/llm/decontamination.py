@@ -3,7 +3,9 @@
 An overlap is a stretch in which document and item run side by side and every window of WINDOW
 words differs in at most SUBSTITUTIONS of them. Spaced seeds find it: a mask hashes some words of
 a window and ignores the others, so an exchanged word under a gap does no harm. The three masks
-below together hit every window with two exchanged words, wherever these are.
+below together hit every window with two exchanged words, wherever these are. Items shorter than
+a window have seeds of their own: all words of an item that must match whole, else each half,
+since one exchanged word leaves the other half as it is.
 
 Documents are read once. A bitmap of fixed size holds the benchmark's seed hashes; only regions
 around seeds in the bitmap, a tiny part of the corpus, go on to the joins: by seed hash, then to
@@ -20,22 +22,36 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.llm.texts import chunks, mixed, table, word_hashes
+from airlytics.llm.texts import chunks, free_name, mixed, table, word_hashes
 from airlytics.storage import cut_lineage
 
 WINDOW = 12
 SUBSTITUTIONS = 2
 # Positions of a window that each mask hashes; it ignores the rest.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 5, 6, 7), (0, 1, 2, 5, 8, 9))
+# Fewer equal words than this are no sign that a document was copied from the benchmark.
+MIN_WORDS = 8
 FILTER_BITS = 24
 PROBES = 2
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def seeds(words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def allowed(size: int) -> int:
+    """How many words of a window of this size may differ."""
+    return size * SUBSTITUTIONS // WINDOW
+
+
+def short_seed(size: int) -> int:
+    """Words in a row that a seed takes from an item of `size` words, fewer than a window has."""
+    return size // (1 + allowed(size))
+
+
+def seeds(words: np.ndarray, ends: np.ndarray,
+          masks: Iterable[tuple[int, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the places at which it fits into a text and the hashes it takes there."""
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
+        number = sum(1 << i for i in mask)
         places = max(0, len(words) - mask[-1])
         hashes = np.full(places, number, np.uint64)
         for i in mask:
@@ -53,13 +69,22 @@ def _benchmark_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in chunks(batches):
         words, ends = word_hashes(batch["text"].to_pylist())
         starts = np.concatenate([[0], ends[:-1]])
-        for at, hashes in seeds(words, ends):
+        sizes = ends - starts
+        short = {short_seed(size) for size in set(sizes.tolist()) if 0 < size < WINDOW}
+        masks = [*MASKS, *(tuple(range(size)) for size in sorted(short))]
+        for mask, (at, hashes) in zip(masks, seeds(words, ends, masks)):
             item = np.searchsorted(ends, at, side="right")
+            size, place = sizes[item], at - starts[item]
+            halves = 1 + allowed(size)
+            own = size >= WINDOW if mask in MASKS else (size < WINDOW) & (
+                size // halves == len(mask)) & ((place == 0) | (place == size - len(mask)))
+            at, hashes, item = at[own], hashes[own], item[own]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), batch["item"].take(pa.array(item)),
                  pa.array((at - starts[item]).astype(np.int32)),
+                 pa.array(np.full(len(at), 0 if mask in MASKS else len(mask), np.int32)),
                  *[pa.array(p.astype(np.int64)) for p in _probes(hashes)]],
-                ["seed", "item", "item_at", *[f"probe_{i}" for i in range(PROBES)]])
+                ["seed", "item", "item_at", "short", *[f"probe_{i}" for i in range(PROBES)]])
 
 
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,14 +106,14 @@ def _bitmap(seed_table: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _regions(bitmap: Broadcast):
+def _regions(bitmap: Broadcast, masks: list[tuple[int, ...]]):
     """Function that cuts out the words around seeds that may be the benchmark's."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in chunks(batches):
             words, ends = word_hashes(batch["text"].to_pylist())
             places, hashes = [], []
-            for at, seed in seeds(words, ends):
+            for at, seed in seeds(words, ends, masks):
                 hit = np.ones(len(at), bool)
                 for p in _probes(seed):
                     hit &= bits[p >> np.uint64(5)] >> (p & np.uint64(31)).astype(np.uint32) & 1 == 1
@@ -128,12 +153,11 @@ def overlaps(document: np.ndarray, item: np.ndarray, shift: int) -> list[tuple[i
     """
     low, high = max(0, -shift), min(len(item), len(document) - shift)
     size = min(WINDOW, len(item))
-    if high - low < size:
+    if not 0 < size <= high - low:
         return []
     equal = document[low + shift:high + shift] == item[low:high]
     upto = np.append(0, np.cumsum(equal))
-    allowed = size * SUBSTITUTIONS // WINDOW
-    starts = np.flatnonzero(upto[size:] - upto[:-size] >= size - allowed)
+    starts = np.flatnonzero(upto[size:] - upto[:-size] >= size - allowed(size))
     if not len(starts):
         return []
     parts = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
@@ -162,11 +186,14 @@ def _identified_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if their ids repeat or are missing."""
     named = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
     item_seeds = named.select("item", "text").mapInArrow(
-        _benchmark_seeds, "seed long, item long, item_at int, "
+        _benchmark_seeds, "seed long, item long, item_at int, short int, "
         + ", ".join(f"probe_{i} long" for i in range(PROBES)))
+    # At most WINDOW numbers: how many words the seeds of short items take.
+    short = sorted(r.short for r in item_seeds.filter("short > 0").select("short").distinct().collect())
+    masks = [*MASKS, *(tuple(range(size)) for size in short)]
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds))
     regions = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _regions(bitmap), "doc_id long, text_hash long, start long, words array<long>, "
+        _regions(bitmap, masks), "doc_id long, text_hash long, start long, words array<long>, "
         "seeds array<long>, places array<int>").withColumn("region", F.monotonically_increasing_id()))
     hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
         "region", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
@@ -183,19 +210,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, the first word of the overlap in each (from 0), its length in words
     and how many of them are equal. Words are compared in lower case and without signs. Documents
-    without overlap give no rows, nor do NULL and empty texts. Items of fewer than eight words are
-    too short for a seed and are not looked for. Rows that repeat give the same overlap once. With
-    an empty side the result is empty.
+    without overlap give no rows, nor do NULL and empty texts. Of items with fewer than twelve
+    words, all must be there; one may differ from six words on. Rows that repeat give the same
+    overlap once. With an empty side the result is empty.
     """
     return _identified_overlaps(docs, benchmark).drop("text_hash", "item")
 
 
-def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any overlap with the benchmark; columns stay as they are."""
-    found = _identified_overlaps(docs, benchmark).select(
-        F.col("doc_id").alias("_found"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found"))
-                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents without an overlap of `min_words` words or more with the benchmark.
+
+    Columns stay as they are. Shorter items, such as single words, occur in any text and remove
+    nothing. Documents with NULL or empty texts stay, and so does every row that repeats a clean
+    one. With an empty benchmark all documents stay.
+    """
+    key = free_name(docs)
+    found = _identified_overlaps(docs, benchmark.select("item_id", "text")).filter(
+        F.col("n_words") >= min_words).select(F.struct("doc_id", "text_hash").alias(key)).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(f"{key}.doc_id"))
+                     & (F.xxhash64("text") == F.col(f"{key}.text_hash")), "left_anti")
 
 
 def document_overlaps(spark: SparkSession, base: str) -> DataFrame:

@@ -3,8 +3,10 @@
 A window slides over each document's lines; it always spans just enough consecutive lines to
 hold `min_words` words. The smallest line hash in a window is its fingerprint. Two documents
 that share a run of at least `min_words` words share a whole window of it, and so a
-fingerprint: no repeated run escapes. Windows meet by fingerprint; where the lines around it
-agree over the whole window, towards either side, all copies but the first are deleted.
+fingerprint: no repeated run escapes. A fingerprint chosen at one place of the corpus only ends
+the search for all windows around it, which are most. The others meet by fingerprint; where the
+lines around it agree over the whole window, towards either side, all copies but the first are
+deleted.
 
 A repeated run longer than one window is covered by its windows: those that begin at its lines
 cover it up to its last `min_words` words, those that end at its lines cover the rest. So each
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from airlytics.llm.texts import table
+from airlytics.llm.texts import free_name, table
 from airlytics.storage import cut_lineage
 
 MIN_WORDS = 50
@@ -45,7 +47,7 @@ def windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Windows of consecutive lines that just reach `min_words` words, from and up to each line.
 
     Returns the document, the window's first and last line, its fingerprint (the smallest line
-    hash in it) and a hash of all its lines.
+    hash in it), the line `chosen` for it (the first with that hash) and a hash of all its lines.
     """
     lines = _lines(docs).withColumn("before", F.col("after") - F.col("words"))
     place = Window.partitionBy(*DOCUMENT)
@@ -54,7 +56,7 @@ def windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def window(span: WindowSpec, first: Column, last: Column) -> Column:
         return F.struct(first.alias("first"), last.alias("last"),
-                        F.min("hash").over(span).alias("fingerprint"),
+                        F.min(F.struct("hash", "line")).over(span).alias("smallest"),
                         F.xxhash64(F.collect_list("hash").over(span)).alias("run"),
                         F.sum("words").over(span).alias("held"))
 
@@ -62,7 +64,17 @@ def windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         *DOCUMENT, window(onward, F.col("line"), F.max("line").over(onward)).alias("onward"),
         window(back, F.min("line").over(back), F.col("line")).alias("back"))
     return (lines.select(*DOCUMENT, F.explode(F.array("onward", "back")).alias("w"))
-            .select(*DOCUMENT, "w.*").filter(F.col("held") >= min_words).drop("held"))
+            .filter(F.col("w.held") >= min_words)
+            .select(*DOCUMENT, "w.first", "w.last", F.col("w.smallest.hash").alias("fingerprint"),
+                    F.col("w.smallest.line").alias("chosen"), "w.run"))
+
+
+def repeated_windows(found: DataFrame) -> DataFrame:
+    """The windows whose fingerprint was chosen at more than one place; no other can repeat."""
+    chosen = F.struct(*DOCUMENT, "chosen")
+    repeated = found.groupBy("fingerprint").agg(
+        F.min(chosen).alias("low"), F.max(chosen).alias("high")).filter("low < high")
+    return found.join(repeated.select("fingerprint"), "fingerprint", "left_semi").drop("chosen")
 
 
 def kept_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -72,7 +84,7 @@ def kept_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     after the last of them. The first occurrence of a run stays: the one in the smallest
     doc_id, and there the topmost.
     """
-    found = cut_lineage(windows(docs, min_words)).withColumn(
+    found = cut_lineage(repeated_windows(cut_lineage(windows(docs, min_words)))).withColumn(
         "place", F.struct(*DOCUMENT, "first", "last"))
     origin = (found.groupBy("fingerprint", "run")
               .agg(F.min("place").alias("origin"), F.max("place").alias("latest"))
@@ -106,21 +118,21 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     same doc_id are ordered by a hash of their texts; rows that repeat whole count as one
     document and get the same result. An empty table gives an empty table.
     """
-    kept = kept_ranges(docs, min_words).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed(
-        "_text_key", "_key")
+    own = free_name(docs)
+    key, lines, stay = f"{own}key", f"{own}lines", f"{own}stay"
+    kept = kept_ranges(docs, min_words).select(F.struct("*").alias(own))
     # The text travels as its lines, so they are split once and not for each range.
-    whole = (docs.withColumn("_text_key", F.xxhash64("text"))
-             .withColumn("_lines", F.split("text", "\n")).drop("text"))
-    joined = whole.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                        & (F.col("_text_key") == F.col("_key")), "left")
-    total = F.size("_lines")
-    stay = F.concat(
-        F.flatten(F.transform("kept", lambda k: F.slice("_lines", k["start"] + 1, k["length"]))),
-        F.slice("_lines", F.col("rest") + 1, total))
-    lines = F.when(F.col("rest").isNull(), F.col("_lines")).otherwise(stay)
-    return (joined.withColumn("_stay", lines)
-            .withColumn("text", F.array_join("_stay", "\n"))
-            .withColumn("lines_removed", F.coalesce(total - F.size("_stay"), F.lit(0)))
+    whole = (docs.withColumn(key, F.xxhash64("text"))
+             .withColumn(lines, F.split("text", "\n")).drop("text"))
+    joined = whole.join(kept, F.col("doc_id").eqNullSafe(F.col(f"{own}.doc_id"))
+                        & (F.col(key) == F.col(f"{own}._text_key")), "left")
+    total = F.size(lines)
+    left = F.concat(
+        F.flatten(F.transform(f"{own}.kept", lambda k: F.slice(lines, k["start"] + 1, k["length"]))),
+        F.slice(lines, F.col(f"{own}.rest") + 1, total))
+    return (joined.withColumn(stay, F.when(F.col(own).isNull(), F.col(lines)).otherwise(left))
+            .withColumn("text", F.array_join(stay, "\n"))
+            .withColumn("lines_removed", F.coalesce(total - F.size(stay), F.lit(0)))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"],
                     "lines_removed"))
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.llm.texts import chunks, mixed, ragged, table, word_hashes
+from airlytics.llm.texts import chunks, free_name, mixed, ragged, table, word_hashes
 from airlytics.storage import cut_lineage
 
 SHINGLE = 5
@@ -199,8 +199,10 @@ def _first() -> Column:
     return F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first")
 
 
-def _is_document(doc_id: str, text_hash: str) -> Column:
-    return F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+def _is_document(key: str) -> Column:
+    """Whether a document is the one that struct `key` names."""
+    return F.col("doc_id").eqNullSafe(F.col(f"{key}.doc_id")) & (
+        F.xxhash64("text") == F.col(f"{key}.text_hash"))
 
 
 def _block_pairs(total: Column) -> Column:
@@ -305,14 +307,15 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
     """
     spare = F.col("node").isNotNull() & ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                                           & (F.col("text_hash") == F.col("first.text_hash")))
+    key = free_name(docs)
     marked = cut_lineage(_placed(docs).groupBy("doc_id", "text_hash").agg(
-        F.max(spare).alias("_spare"), F.count("*").alias("_rows")).filter("_spare or _rows > 1")
-        .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
-    kept = docs.join(marked, _is_document("_id", "_hash"), "left_anti")
-    repeated = marked.filter("not _spare")
+        F.max(spare).alias("spare"), F.count("*").alias("rows")).filter("spare or rows > 1")
+        .select(F.struct("doc_id", "text_hash").alias(key), "spare"))
+    kept = docs.join(marked.select(key), _is_document(key), "left_anti")
+    repeated = marked.filter("not spare").select(key)
     if repeated.isEmpty():
         return kept
-    again = docs.join(repeated, _is_document("_id", "_hash")).dropDuplicates(["_id", "_hash"])
+    again = docs.join(repeated, _is_document(key)).dropDuplicates([key])
     return kept.union(again.select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

@@ -14,6 +14,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
@@ -39,8 +40,12 @@ SEPARATOR = re.compile(r"[/_-]")
 STANDARD = str.maketrans("-_", "+/")
 # Share of readable characters from which decoded data counts as text that may hold more layers.
 READABLE = 0.8
-MAX_INFLATED = 64_000_000
+# Compressed data is inflated in pieces of this size, which overlap so that no secret is cut.
+PIECE_BYTES = 16_000_000
+OVERLAP = 100_000
 Span = tuple[str, int, int]
+# Decoded texts that are searched but stand for a span of the layer as a whole.
+Aside = tuple[Iterable[str], int, int]
 # Start and end of an encoded part, and its decoded strings with the rest of their Piece.
 Part = tuple[int, int, list[tuple[str, int, int, int, int]]]
 
@@ -68,19 +73,31 @@ def find(text: str) -> list[Span]:
     return found
 
 
-def _decoded(data: bytes) -> str:
-    """Text behind the bytes, inflated first if they are compressed; invalid bytes are replaced."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and not (
-            data[0] * 256 + data[1]) % 31:
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """What compressed data holds, piece by piece; nothing if the data isn't compressed."""
+    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or int.from_bytes(data[:2]) % 31):
+        return
+    inflate, before = zlib.decompressobj(47), b""
+    while True:
         try:
-            inflate = zlib.decompressobj(47)
-            plain = inflate.decompress(data, MAX_INFLATED)
+            piece = inflate.decompress(data, PIECE_BYTES)
         except zlib.error:
-            plain = data
-        else:
-            if inflate.unconsumed_tail:
-                raise ValueError(f"a compressed part inflates to over {MAX_INFLATED} bytes")
-        data = plain
+            return
+        if before and not piece:
+            return
+        yield before + piece
+        if inflate.eof or len(piece) < PIECE_BYTES:
+            return
+        before, data = piece[-OVERLAP:], inflate.unconsumed_tail
+
+
+def _decoded(data: bytes) -> str:
+    """Text behind the bytes, or behind their first piece if they are compressed."""
+    return _text(next(_inflated(data), data))
+
+
+def _text(data: bytes) -> str:
+    """Text in UTF-8 or UTF-16; invalid bytes are replaced."""
     if data[:2] in (b"\xff\xfe", b"\xfe\xff"):
         return data.decode("utf-16", "replace")
     # In UTF-16, one byte of each letter names its alphabet: few values, and zero for Latin.
@@ -114,7 +131,7 @@ def _backslash(part: str) -> tuple[str, int, int]:
 
 def _replaced(pattern: re.Pattern, decode: Callable) -> Callable:
     """Function that gives the parts of a text which match a pattern, decoded."""
-    def parts(text: str, unclear: list[Span]) -> Iterator[Part]:
+    def parts(text: str, aside: list[Aside]) -> Iterator[Part]:
         for m in pattern.finditer(text):
             string, step, unit = decode(m[0])
             yield m.start(), m.end(), [(string, m.start(), m.end(), step, unit)]
@@ -127,12 +144,12 @@ def _bytes(letters: str) -> bytes:
     return base64.b64decode(letters + "=" * (-len(letters) % 4))
 
 
-def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+def _lines(text: str, start: int, end: int, most: int | None = None) -> list[tuple[int, int]]:
     """Spans of the lines over which base64 that begins in start..end may go on: each as long as
-    the one before it, but for the first and the last."""
+    the one before it, but for the first and the last. Stops at `most` lines."""
     lines = [(start, end)]
     width = end - start
-    while text[end - 1] != "=" and (m := NEXT_LINE.match(text, end)):
+    while len(lines) != most and text[end - 1] != "=" and (m := NEXT_LINE.match(text, end)):
         size = m.end(1) - m.start(1)
         if size > width:
             break
@@ -166,26 +183,44 @@ def _by_line(string: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, i
     yield string[done:], start, end, 4, 3
 
 
-def _base64_parts(text: str, unclear: list[Span]) -> Iterator[Part]:
+def _joined(text: str, lines: list[tuple[int, int]]) -> str:
+    return "".join(text[a:b] for a, b in lines).rstrip("=").translate(STANDARD)
+
+
+def _begins(letters: str, line: int) -> bool:
+    """Whether base64 of text or of compressed data begins here, by its first letters, of which
+    `line` stand before the line's end."""
+    for size in (24, max(100, min(line, 4096))):
+        head = _bytes(letters[:size])
+        plain = next(_inflated(head), head)
+        # The start of compressed data may not give any letters yet.
+        if len(head) < 12 or plain and _clarity(_text(plain)) < READABLE:
+            return False
+    return True
+
+
+def _base64_parts(text: str, aside: list[Aside]) -> Iterator[Part]:
     """Readable parts of a text in base64, which may go over several lines or follow a path.
 
-    What decodes to other data is added to `unclear`, from each of the four letters at which
-    groups can begin.
+    What decodes to other data is added to `aside`, from each of the four letters at which
+    groups can begin, and so is what inflates to more than one piece.
     """
-    at = 0
+    at = judged = 0
     while m := BASE64.search(text, at):
+        at = m.end()
+        # Within lines that were decoded in vain, only a part that begins like text is tried.
+        near, size = _joined(text, _lines(text, *m.span(), 3)), m.end() - m.start()
+        skips = [skip for skip in (0, *(s.end() for s in SEPARATOR.finditer(m[0])))
+                 if not skip and m.start() >= judged
+                 or _begins(near[skip:skip + 4096], size - skip)]
+        if not skips:
+            continue
         lines = _lines(text, *m.span())
         # The last line, or all but the first, may be words that only look like base64.
         counts = sorted({1, max(1, len(lines) - 1), len(lines)}, reverse=True)
-        letters = ["".join(text[a:b] for a, b in lines[:n]).rstrip("=").translate(STANDARD)
-                   for n in counts]
+        letters = [_joined(text, lines[:n]) for n in counts]
         best = (0.0, 0, 0, b"", "")
-        for skip in (0, *(s.end() for s in SEPARATOR.finditer(m[0]))):
-            # Whether text begins here shows in the first letters.
-            head = _bytes(letters[0][skip:skip + 24])
-            if skip and not (head[:2] == b"\x1f\x8b" or head[:1] == b"\x78"
-                             or _clarity(_decoded(head)) >= READABLE):
-                continue
+        for skip in skips:
             for count, joined in zip(counts, letters):
                 if len(joined) - skip < 16:
                     continue
@@ -200,12 +235,16 @@ def _base64_parts(text: str, unclear: list[Span]) -> Iterator[Part]:
                 break
         clarity, skip, count, data, string = best
         if clarity < READABLE:
-            at = m.end()
-            unclear += [(_decoded(_bytes(letters[0][i:])).replace("\0", ""), m.start(), lines[-1][1])
-                        for i in range(4)]
+            if m.start() >= judged:
+                judged = lines[-1][1]
+                aside += [([_decoded(_bytes(letters[0][i:])).replace("\0", "")], m.start(), judged)
+                          for i in range(4)]
             continue
         at = lines[count - 1][1]
         lines = [(m.start() + skip, m.end()), *lines[1:count]]
+        if len(string) >= PIECE_BYTES // 4 and len(list(islice(_inflated(data), 2))) > 1:
+            aside.append((map(_text, _inflated(data)), lines[0][0], at))
+            string = " "
         plain = string.isascii() and len(string) == len(data)
         yield lines[0][0], at, (list(_by_line(string, lines)) if plain
                                 else [(string, lines[0][0], at, 4, 0)])
@@ -241,24 +280,26 @@ def _mapped(pieces: list[Piece], start: int, end: int) -> tuple[int, int]:
     return low, min(high, last.source)
 
 
-def scan(text: str | None) -> tuple[list[Span], list[Span]]:
+def scan(text: str | None, above: frozenset[str] = frozenset()) -> tuple[list[Span], list[Span]]:
     """Secrets that stand openly in the text, and further ones under its encodings.
 
     Spans are (kind, start, end) in letters of the text. A find inside an open or hidden span of
-    the same kind is not reported again.
+    the same kind is not reported again. `above` are texts that this one was decoded from; they
+    are not unwrapped again.
     """
     if not text:
         return [], []
     base = find(text)
     hidden: set[Span] = set()
-    seen, work = {text}, [(text, [])]
+    seen, work = {text, *above}, [] if text in above else [(text, [])]
     while work:
         layer, route = work.pop()
         for decoder in DECODERS:
-            unclear: list[Span] = []
-            unwrapped = unwrap(layer, decoder(layer, unclear))
-            for data, first, last in unclear:
-                for kind, _, _ in find(data):
+            aside: list[Aside] = []
+            unwrapped = unwrap(layer, decoder(layer, aside))
+            for texts, first, last in aside:
+                for kind in {k for t in texts for spans in scan(t, above | {text, layer})
+                             for k, _, _ in spans}:
                     start, end = first, last
                     for pieces in reversed(route):
                         start, end = _mapped(pieces, start, end)
@@ -292,8 +333,8 @@ def scan_texts(df: DataFrame, text: str = "text") -> DataFrame:
     """Add string columns `open_spans` and `hidden_spans` with the secrets of each whole text.
 
     Each lists kind:start:end (letters, end exclusive) joined by commas; both are empty for texts
-    without secrets and for NULL. Other columns stay; of the same name they are replaced. A
-    compressed part that inflates to over 64 MB fails the query rather than go unsearched.
+    without secrets and for NULL. Other columns stay; of the same name they are replaced. Secrets
+    in a compressed part that inflates to over 16 MB get the span of the whole part.
     """
     new = ["open_spans", "hidden_spans"]
     names = [c for c in df.columns if c not in new]

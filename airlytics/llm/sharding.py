@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlytics.llm.texts import table
+from airlytics.llm.texts import free_name, table
 
 BUCKETS = 4096
 ROUNDS = 6
@@ -33,21 +33,26 @@ def number_rows(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
     bucket is numbered on its own, after the rows of the buckets before it; only the bucket sizes
     (at most `buckets` rows) pass through one task. Rows that share a key, or have none, spread
     over all buckets. Whole rows that repeat are interchangeable. An empty table gives no rows.
+    Columns that already have the new names are replaced.
     """
+    own = free_name(df)
+    df = df.drop("row_number", "row_count")
     values = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind]
     mixed = F.xxhash64(F.lit(SEED), *values)
     bucket = F.pmod(mixed, F.lit(buckets)).cast("int")
-    sizes = df.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count("*").alias("_rows"))
-    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count("*").alias("rows"))
+    upto = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
-    starts = sizes.select("_bucket", F.coalesce(F.sum("_rows").over(upto), F.lit(0)).alias("_start"),
-                          F.sum("_rows").over(whole).alias("row_count"))
-    within = Window.partitionBy("_bucket").orderBy(mixed, key, *values)
-    numbered = (df.withColumn("_bucket", bucket)
-                .withColumn("_number", F.row_number().over(within) - 1))
-    return (numbered.join(F.broadcast(starts), "_bucket")
-            .withColumn("row_number", F.col("_start") + F.col("_number"))
-            .drop("_bucket", "_start", "_number"))
+    starts = sizes.select(
+        F.col("bucket").alias(f"{own}bucket"),
+        F.coalesce(F.sum("rows").over(upto), F.lit(0)).alias(f"{own}start"),
+        F.sum("rows").over(whole).alias("row_count"))
+    within = Window.partitionBy(f"{own}bucket").orderBy(mixed, key, *values)
+    numbered = (df.withColumn(f"{own}bucket", bucket)
+                .withColumn(f"{own}number", F.row_number().over(within) - 1))
+    return (numbered.join(F.broadcast(starts), f"{own}bucket")
+            .withColumn("row_number", F.col(f"{own}start") + F.col(f"{own}number"))
+            .drop(f"{own}bucket", f"{own}start", f"{own}number"))
 
 
 def _div(value: Column, by: Column | int) -> Column:
@@ -104,13 +109,17 @@ def row_at(shard: Column, slot: Column, count: Column, shards: int = SHARDS,
 
 
 def assign_shards(df: DataFrame, key: str, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """Add `row_number`, `row_count`, `shard` (0 to shards-1) and `slot` (gapless from 0)."""
+    """Add `row_number`, `row_count`, `shard` (0 to shards-1) and `slot` (gapless from 0).
+
+    Columns of these names are replaced, all others stay. Every row gets a slot of its own, also
+    one that repeats or holds NULLs. An empty table gives an empty table.
+    """
     numbered = number_rows(df, key)
-    place = permuted(F.col("row_number"), F.col("row_count"), seed)
-    return (numbered.withColumn("_place", place)
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", _div(F.col("_place"), shards))
-            .drop("_place"))
+    place = free_name(numbered)
+    return (numbered.withColumn(place, permuted(F.col("row_number"), F.col("row_count"), seed))
+            .withColumn("shard", (F.col(place) % shards).cast("int"))
+            .withColumn("slot", _div(F.col(place), shards))
+            .drop(place))
 
 
 def shuffle_documents(spark: SparkSession, base: str) -> DataFrame:

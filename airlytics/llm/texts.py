@@ -20,6 +20,12 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame) -> str:
+    """A name longer than those of all columns, so that it clashes with none, nor does any name
+    that begins with it."""
+    return "_" * (1 + max(map(len, df.columns), default=0))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most `limit` bytes of text, or one row."""

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airlytics.llm import decontamination, line_dedup, near_dedup, quality
+from airlytics.llm import decontamination, line_dedup, near_dedup, quality, sharding
 
 DOCS = "doc_id long, text string, place string"
 RNG = random.Random(5)
@@ -191,6 +191,33 @@ def test_overlaps_tolerate_exchanged_words(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 4]
 
 
+def test_short_items_are_found_as_by_brute_force(spark):
+    own = random.Random(3)
+    items = [[f"q{own.randrange(9)}" for _ in range(size)] for size in range(1, 12) for _ in range(4)]
+    texts = [[f"q{own.randrange(9)}" for _ in range(own.randrange(1, 30))] for _ in range(60)]
+    for item in items:
+        # Any one word exchanged, between other words.
+        texts += [["start", *item[:i], "other", *item[i + 1:], "end"] for i in range(len(item))]
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+            for at in range(len(text) - len(item) + 1)
+            if sum(a != b for a, b in zip(item, text[at:])) <= (len(item) >= 6)}
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                      "item_id long, text string")
+    docs = corpus(spark, [" ".join(t) for t in texts])
+    got = decontamination.benchmark_overlaps(docs, benchmark).select("doc_id", "item_id")
+    assert {tuple(r) for r in got.collect()} == want
+    clean = decontamination.uncontaminated(docs, benchmark.filter("item_id < 28"))
+    assert clean.count() == len(texts)
+
+
+def test_windows_of_unrepeated_fingerprints_are_not_matched(spark):
+    shared = [" ".join(words(30)) for _ in range(3)]
+    texts = ["\n".join([*(" ".join(words(30)) for _ in range(20)), *shared]) for _ in range(5)]
+    found = line_dedup.windows(corpus(spark, texts))
+    left = line_dedup.repeated_windows(found)
+    assert found.count() > 150 and 10 <= left.count() <= 40
+
+
 def test_only_contaminated_texts_go_without_unique_ids(spark):
     item = " ".join(words(30))
     clean = [" ".join(words(40)) for _ in range(2)]
@@ -231,7 +258,12 @@ def test_quality_is_learnt_and_applies_to_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+CALLERS = ["node", "hash", "rest", "kept", "_id", "_hash", "_found", "row_count", "first", "item",
+           "_text_key", "_lines", "text_hash"]
+
+
 @pytest.mark.parametrize("step", [
+    lambda d, s: sharding.assign_shards(d, "doc_id").select(d.columns),
     lambda d, s: line_dedup.drop_repeated_lines(d).drop("lines_removed"),
     lambda d, s: near_dedup.first_of_each_class(d),
     lambda d, s: decontamination.uncontaminated(d, s.createDataFrame([], "item_id long, text string")),
@@ -242,7 +274,8 @@ def test_filters_take_odd_rows(spark, step):
     rows = [(None, "a b", None), (1, None, "x"), (2, "", "x"), (3, many, "x"), (3, many, "x"),
             (4, " \n\t\n", None), (None, None, None)]
     # Columns of the caller may bear the names that operators use inside.
-    docs = spark.createDataFrame(rows, DOCS).withColumn("node", F.lit(1)).withColumn("hash", F.lit(2))
+    docs = spark.createDataFrame(rows, DOCS).select(
+        "*", *[F.lit(1).alias(name) for name in CALLERS])
     got = step(docs, spark)
     assert got.columns == docs.columns
     shown = {re.sub(r"\s", "", t or "")[:9] for t in (many, "", "a b")}

@@ -7,6 +7,8 @@ import gzip
 import hashlib
 import json
 import os
+import time
+import zlib
 from urllib.parse import quote
 
 import numpy as np
@@ -175,6 +177,30 @@ def test_layers_with_odd_characters_are_searched(data):
     assert [kind for kind, _, _ in found] == ["assign"]
 
 
+def test_parts_that_inflate_beyond_one_piece_are_searched():
+    packer = zlib.compressobj()
+    packed = b"".join(packer.compress(b"a " * 500_000) for _ in range(60))
+    packed += packer.compress(SECRET.encode()) + packer.flush()
+    hidden = base64.b64encode(packed).decode()
+    assert secret_scan.scan(f"see {hidden} there")[1] == [("assign", 4, 4 + len(hidden))]
+
+
+@pytest.mark.parametrize("width", [10**7, 76])
+@pytest.mark.parametrize("first", [b"", b"x", b"x\x9c"])
+def test_long_base64_of_other_data_takes_seconds(width, first):
+    code = base64.b64encode(first + np.random.default_rng(6).bytes(1_500_000)).decode()
+    text = "\n".join(code[i:i + width] for i in range(0, len(code), width))
+    begun = time.monotonic()
+    secret_scan.scan(text)
+    assert time.monotonic() - begun < 30
+
+
+def test_layers_below_other_data_are_unwrapped():
+    inner = bytes(range(128, 256)) * 2 + b" " + base64.b64encode(SECRET.encode())
+    found = secret_scan.scan(f"see {base64.b64encode(inner).decode()} there")[1]
+    assert [kind for kind, _, _ in found] == ["assign"]
+
+
 def test_open_secrets_stand_and_cycles_end():
     key = "AKIA" + "Q" * 16  # made up
     text = f"TOKEN: '{'a1' * 8}' {key} token=short %25 100%"
