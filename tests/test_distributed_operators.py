@@ -6,13 +6,14 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airlytics.operators.bands import score_against_bands
 from airlytics.operators.current import current_readings
-from airlytics.operators import ranking
+from airlytics.operators import ranking, tied_ranks
 from airlytics.operators.series import rolling_mean_whole_series
 from airlytics.operators.upsert import CurrentReadingsStore
 from airlytics.plans.air_statistics import exact_quantiles
@@ -135,3 +136,15 @@ def test_upserts_commute_and_are_idempotent(spark, tmp_path):
     got = store.read()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ranks_of_many_ranges_equal_a_plain_ranking(spark):
+    rng = np.random.default_rng(9)
+    data = pd.DataFrame({"a": rng.integers(0, 40, 3000) / 4, "b": rng.normal(size=3000)})
+    data.loc[::7, "a"] = 3.25  # one value held by many rows
+    df = spark.createDataFrame(data)
+    ranks = tied_ranks.value_ranks(df, ["a", "b"]).toPandas()
+    for column in ("a", "b"):
+        want = dict(zip(data[column], data[column].rank()))
+        own = ranks[ranks.measure == column]
+        assert dict(zip(own.value, own["rank"])) == want and len(own) == len(want)

@@ -96,3 +96,15 @@ def test_importances_and_forecast(spark, forest):
     check = spark.createDataFrame([(r.predicted_aqi,) for r in rows], "p double")
     assert len(rows) == 24 and all(r.zone == "Zone_Central" for r in rows)
     assert check.select(category("p")).count() == 24
+
+
+def test_contributions_add_up_to_each_test_prediction(spark):
+    rows = modeling.prediction_explanations(spark, BASE)
+    sums = rows.groupBy("reading_id").agg(
+        F.first("prediction").alias("prediction"), F.count_distinct("feature").alias("features"),
+        (F.sum("contribution") + F.first("base_value")).alias("total")).collect()
+    split = modeling.train_test_split_stable(spark, BASE)
+    assert len(sums) == split.filter("split = 'test'").count()
+    for r in sums:
+        assert r.features == len(NUMERIC_FEATURES) + 1
+        assert r.total == pytest.approx(r.prediction, rel=1e-6)
