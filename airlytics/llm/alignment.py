@@ -41,6 +41,8 @@ LONG_BLANK = re.compile(r"\s{%d}" % BLANK_RUN)
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 KNOWN_GROUPS = 200_000
 REMEMBERED_TOKENS = 32
+# A chunk takes some MB, so that a file of many would not fit in a task's memory.
+CHUNKS_PER_FILE = 8
 
 Ids = list[int]
 
@@ -265,7 +267,8 @@ def alignment_figures(docs: DataFrame, vocabulary: str | None = None,
 
     aligned = docs.select("doc_id", "text").mapInArrow(align, CHUNK).withColumn(
         "chunk", F.monotonically_increasing_id())
-    stored = write_table(aligned, f"{shared_dir(spark).rstrip('/')}/alignment-{uuid.uuid4().hex}")
+    stored = write_table(aligned, f"{shared_dir(spark).rstrip('/')}/alignment-{uuid.uuid4().hex}",
+                         rows_per_file=CHUNKS_PER_FILE)
     asked = stored.select(F.col("chunk").alias("asking"), F.posexplode(F.arrays_zip(
         "pairs", "held")).alias("place", "pair")).select("asking", "place", "pair.pairs", "pair.held")
     of_one = Window.partitionBy(F.shiftright("pairs", 32))

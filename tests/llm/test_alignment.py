@@ -103,3 +103,19 @@ def test_long_blank_runs_and_empty_tables(spark):
     got = alignment.alignment_figures(docs).collect()
     assert sorted((str(r.doc_id), r.n_a > 1) for r in got) == [("1", False), ("1", False), ("None", True)]
     assert alignment.alignment_figures(docs.filter("doc_id = 7")).count() == 0
+
+
+def test_stored_files_hold_few_chunks(spark):
+    """A task reads a file's rows together, and each is a whole chunk of texts."""
+    # A batch of one document makes each of them a chunk.
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "1")
+    try:
+        docs = spark.createDataFrame([(i, "the water", "", "") for i in range(40)], DOCS).coalesce(1)
+        figures = alignment.alignment_figures(docs)
+        files = [f for f in figures.inputFiles() if "/alignment-" in f]
+        assert figures.count() == 40
+        assert max(spark.read.parquet(f).count() for f in files) <= alignment.CHUNKS_PER_FILE
+    finally:
+        spark.conf.set(batch, before)
