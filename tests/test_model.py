@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlytics.functions.aqi import category
+from airlytics.operators import model as M
 from airlytics.operators.features import NUMERIC_FEATURES
 from airlytics.plans import modeling
 from airlytics.plans.pipeline import pipeline
@@ -108,3 +109,17 @@ def test_contributions_add_up_to_each_test_prediction(spark):
     for r in sums:
         assert r.features == len(NUMERIC_FEATURES) + 1
         assert r.total == pytest.approx(r.prediction, rel=1e-6)
+
+
+def test_forest_is_fitted_on_one_partition_a_core(spark, monkeypatch):
+    fit, partitions = M.Pipeline.fit, []
+
+    def watched(self, df):
+        partitions.append(df.rdd.getNumPartitions())
+        return fit(self, df)
+
+    monkeypatch.setattr(M.Pipeline, "fit", watched)
+    rows = spark.range(400).selectExpr("id % 7 * 1.0D a", "'north' zone", "id % 7 * 2.0D aqi").repartition(40)
+    model = M.fit_forest(rows, ("a",), M.ForestSettings(num_trees=2))
+    assert M.forest_stage(model).getNumTrees == 2
+    assert max(partitions) <= spark.sparkContext.defaultParallelism
