@@ -123,3 +123,9 @@ def test_forest_is_fitted_on_one_partition_a_core(spark, monkeypatch):
     model = M.fit_forest(rows, ("a",), M.ForestSettings(num_trees=2))
     assert M.forest_stage(model).getNumTrees == 2
     assert max(partitions) <= spark.sparkContext.defaultParallelism
+
+
+def test_current_readings_are_stored_as_parquet(spark):
+    current = pipeline(spark, BASE).current
+    assert current.inputFiles() and all(f.endswith(".parquet") for f in current.inputFiles())
+    assert current.count() == current.select("sensor_id", "datetime").distinct().count()
