@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlytics.functions.aqi import category
+from airlytics.operators import forest as forest_operator
 from airlytics.operators import model as M
 from airlytics.operators.features import NUMERIC_FEATURES
 from airlytics.plans import modeling
@@ -112,17 +113,25 @@ def test_contributions_add_up_to_each_test_prediction(spark):
 
 
 def test_forest_is_fitted_on_one_partition_a_core(spark, monkeypatch):
-    fit, partitions = M.Pipeline.fit, []
+    grow, partitions, read = forest_operator.grow, [], []
 
-    def watched(self, df):
+    def watched(df, *settings):
         partitions.append(df.rdd.getNumPartitions())
-        return fit(self, df)
+        return grow(df, *settings)
 
-    monkeypatch.setattr(M.Pipeline, "fit", watched)
+    def watched_limits(df, *settings):
+        read.append(df.rdd.getNumPartitions())
+        return limits(df, *settings)
+
+    limits = forest_operator.bin_limits
+    monkeypatch.setattr(forest_operator, "grow", watched)
+    monkeypatch.setattr(forest_operator, "bin_limits", watched_limits)
     rows = spark.range(400).selectExpr("id % 7 * 1.0D a", "'north' zone", "id % 7 * 2.0D aqi").repartition(40)
     model = M.fit_forest(rows, ("a",), M.ForestSettings(num_trees=2))
     assert M.forest_stage(model).getNumTrees == 2
     assert max(partitions) <= spark.sparkContext.defaultParallelism
+    # The training table itself, which is many times larger, is read in its own partitions.
+    assert read == [40]
 
 
 def test_current_readings_are_stored_as_parquet(spark):
