@@ -134,6 +134,11 @@ def test_forest_is_fitted_on_one_partition_a_core(spark, monkeypatch):
     assert read == [40]
 
 
+def test_long_expressions_are_split_into_methods_that_java_compiles(spark):
+    pipeline(spark, BASE)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_current_readings_are_stored_as_parquet(spark):
     current = pipeline(spark, BASE).current
     assert current.inputFiles() and all(f.endswith(".parquet") for f in current.inputFiles())
