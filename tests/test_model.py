@@ -139,6 +139,16 @@ def test_long_expressions_are_split_into_methods_that_java_compiles(spark):
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
 
 
+def test_the_plain_inputs_of_a_forest_equal_its_feature_vectors(spark):
+    """Made-up rows, one of them with a zone that training has not seen."""
+    rows = spark.range(50).selectExpr("id % 7 * 1.5D a", "3 b", "if(id % 3 = 0, 'north', 'south') zone", "id * 1.0D aqi")
+    model = M.fit_forest(rows, ("a", "b"), M.ForestSettings(num_trees=1, max_depth=1))
+    other = rows.limit(5).withColumn("zone", F.lit("west")).unionByName(rows)
+    plain = M.model_inputs(("a", "b"), model.stages[3], "zone", model.stages[0].labels)
+    for r in model.transform(other).select("features", F.array(*plain).alias("plain")).collect():
+        assert list(r.features.toArray()) == r.plain
+
+
 def test_current_readings_are_stored_as_parquet(spark):
     current = pipeline(spark, BASE).current
     assert current.inputFiles() and all(f.endswith(".parquet") for f in current.inputFiles())
