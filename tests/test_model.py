@@ -11,6 +11,7 @@ from airlytics.operators import forest as forest_operator
 from airlytics.operators import model as M
 from airlytics.operators.features import NUMERIC_FEATURES
 from airlytics.plans import modeling
+from airlytics.plans import pipeline as pipeline_module
 from airlytics.plans.pipeline import pipeline
 from support import sf_dir
 
@@ -139,6 +140,15 @@ def test_long_expressions_are_split_into_methods_that_java_compiles(spark):
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
 
 
+def test_a_forest_and_its_scenario_share_the_current_readings(spark, monkeypatch):
+    stored, store = [], pipeline_module.stored_once
+    monkeypatch.setattr(pipeline_module, "stored_once", lambda rows: stored.append(rows) or store(rows))
+    monkeypatch.setattr(modeling, "exists", lambda *path: False)
+    monkeypatch.setattr(M, "ForestSettings", lambda: M.WEB_FOREST)
+    assert modeling.forecast_24h(spark, sf_dir("sf0.001")).count() == 24
+    assert len(stored) == 1
+
+
 def test_the_plain_inputs_of_a_forest_equal_its_feature_vectors(spark):
     """Made-up rows, one of them with a zone that training has not seen."""
     rows = spark.range(50).selectExpr("id % 7 * 1.5D a", "3 b", "if(id % 3 = 0, 'north', 'south') zone", "id * 1.0D aqi")
