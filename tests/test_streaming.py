@@ -152,3 +152,14 @@ def test_an_empty_table_gives_empty_results(spark, tmp_path):
                 streams.stream_station_latest_aqi):
         result = job(spark, base)
         assert result.count() == 0 and len(result.columns) > 5
+
+
+def test_merging_into_a_stored_table_takes_one_shuffle(spark, tmp_path, monkeypatch):
+    store, plans = R.IndexedReadingsStore(spark, str(tmp_path / "t")), []
+    replace = store._replace
+    monkeypatch.setattr(store, "_replace", lambda rows, months: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or replace(rows, months))
+    base = sf_dir("sf0.001")
+    rows = R.index_without_statistics(tables.air_readings(spark, base), tables.stations(spark, base))
+    store.upsert(rows)
+    assert plans[0].count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plans[0]
