@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from airlytics import schema as S
+from airlytics.operators import neighbours
 from airlytics.operators.neighbours import estimated_values, fill_from_estimates
 from airlytics.operators.time_lags import HOUR_LAGS, hour_lags
 from airlytics.plans import completion
@@ -65,3 +69,30 @@ def test_filled_readings_differ_only_where_values_were_missing(spark):
     assert changed.select("sensor_id", "datetime", "no2").exceptAll(wanted).isEmpty()
     assert changed.count() == wanted.count() > 0
     assert fill_from_estimates(p.current, estimates.limit(0)).exceptAll(p.current).isEmpty()
+
+
+def test_nearest_stations_are_found_without_comparing_all(monkeypatch):
+    own = np.random.default_rng(5)
+    # Towns of very different density on both sides of the 180th meridian, and sites with many stations.
+    count, town = 3000, own.integers(0, 6, 3000)
+    latitude = own.uniform(-60, 60, 6)[town] + own.normal(0, 1, count) * 0.5 ** town
+    longitude = (np.array([179, -179, 178, -178, 20, 21])[town] + own.normal(0, 1, count) * 0.5 ** town + 180) % 360 - 180
+    latitude[:600], longitude[:600] = latitude[0], longitude[0]
+    value = np.where(own.random(count) < 0.1, np.nan, own.uniform(0, 50, count))
+    table = pa.table({
+        "station_id": own.permutation(count), "datetime": pa.array([0] * count, pa.timestamp("us")),
+        "latitude": latitude, "longitude": longitude, "missing": np.isnan(value).astype(np.int64),
+        **{m: pa.array(value, from_pandas=True) for m in S.MEASURES}})
+    places, station = (np.radians(latitude), np.radians(longitude)), table["station_id"].to_numpy()
+    distance, compared = neighbours.distance_km, []
+    monkeypatch.setattr(neighbours, "distance_km", lambda *a: compared.append(len(a[3])) or distance(*a))
+    found = pa.Table.from_batches(neighbours.nearby_values(table, 5)).to_pylist()
+    assert sorted(f["station_id"] for f in found) == sorted(station[np.isnan(value)])
+    assert sum(compared) < 0.1 * len(found) * count
+    reported, row = np.flatnonzero(~np.isnan(value)), {s: i for i, s in enumerate(station)}
+    for f in found:
+        km = distance(*places, row[f["station_id"]], reported)
+        near = np.lexsort((station[reported], km))[:5]
+        weight = 1 / (1 + km[near])
+        assert abs(f["nearby"] - (weight * value[reported[near]]).sum() / weight.sum()) < 1e-9
+        assert (f["neighbours"], f["measure"]) == (5, S.MEASURES[0]) and abs(f["nearest_km"] - km[near[0]]) < 1e-9
